@@ -92,7 +92,7 @@ def build_regressor(config: ModelConfig, features_col: str = "features", label_c
             maxDepth=int(p.get("max_depth", 5)),
             minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
             featureSubsetStrategy=_subset_strategy(p.get("max_features", "auto")),
-            maxBins=MAX_BINS, seed=seed,
+            maxBins=MAX_BINS, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
         )
     leaf = p.get("min_child_weight", p.get("min_samples_leaf", 1))
     return GBTRegressor(

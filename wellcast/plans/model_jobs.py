@@ -107,8 +107,24 @@ def _kv(items: dict) -> list[tuple[str, str]]:
     return [(str(k), str(v)) for k, v in items.items()]
 
 
-def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def _write_entry(df: DataFrame, table_path: str, run_id: str) -> None:
+    """Add one run's rows to a store table; each run owns a sub-folder, so concurrent runs never collide."""
+    df.write.mode("overwrite").parquet(f"{table_path}/{run_id}")
+
+
+def read_store(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """All rows of a store table written by ``_write_entry`` (empty when none)."""
+    if not storage.path_exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_path}/*")
+
+
+def read_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_store(spark, runs_path(spark, source_dir), RUN_SCHEMA)
+
+
+def read_importances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_store(spark, _path(spark, source_dir, "importances"), IMPORTANCE_SCHEMA)
 
 
 def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data: DataFrame,
@@ -131,8 +147,8 @@ def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data:
     names = [FEATURE_DISPLAY_NAMES.get(c, c) for c in MODEL_FEATURES]
     imps = modeling.feature_importances(model, names)
     if imps:
-        _append(spark.createDataFrame([(run_id, f, float(v)) for f, v in imps], IMPORTANCE_SCHEMA),
-                _path(spark, source_dir, "importances"))
+        _write_entry(spark.createDataFrame([(run_id, f, float(v)) for f, v in imps], IMPORTANCE_SCHEMA),
+                     _path(spark, source_dir, "importances"), run_id)
     end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     metric_items = []
     for r in metrics_rows:
@@ -158,7 +174,7 @@ def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data:
         run_id, experiment, "FINISHED", start, end, config.name, algo,
         _kv(params), metric_items, _kv({"model_name": config.name, "algorithm": algo}),
     )
-    _append(spark.createDataFrame([record], RUN_SCHEMA), runs_path(spark, source_dir))
+    _write_entry(spark.createDataFrame([record], RUN_SCHEMA), runs_path(spark, source_dir), run_id)
     return run_id, metrics_rows
 
 
@@ -182,7 +198,7 @@ def train_one_run(spark: SparkSession, source_dir: str, config: ModelConfig | No
 
 
 def model_sweep(spark: SparkSession, source_dir: str, configs: list[ModelConfig] | None = None,
-                parallelism: int = 3) -> DataFrame:
+                parallelism: int = 6) -> DataFrame:
     """Train every configuration on one shared split and report the best by test R squared."""
     configs = configs or SWEEP_CONFIGS
     for c in configs:
@@ -199,7 +215,7 @@ def model_sweep(spark: SparkSession, source_dir: str, configs: list[ModelConfig]
                      test["r2"] if test else None, test["mape"] if test else None))
     tag_store(spark, source_dir)
     sweep_ids = [r[2] for r in rows]
-    store = spark.read.parquet(runs_path(spark, source_dir)).where(F.col("run_id").isin(sweep_ids))
+    store = read_runs(spark, source_dir).where(F.col("run_id").isin(sweep_ids))
     best = runs.best_run(store, EXPERIMENT, "test_r2", True).collect()[0]["run_id"]
     return spark.createDataFrame(
         [r + (r[2] == best,) for r in rows],
@@ -209,7 +225,7 @@ def model_sweep(spark: SparkSession, source_dir: str, configs: list[ModelConfig]
 
 
 def tag_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    tags = runs.tag_best_run(spark.read.parquet(runs_path(spark, source_dir)))
+    tags = runs.tag_best_run(read_runs(spark, source_dir))
     return storage.write_table(tags, _path(spark, source_dir, "run_tags"))
 
 
@@ -228,7 +244,7 @@ def default_model_run(spark: SparkSession, source_dir: str, model_name: str = DE
     path = runs_path(spark, source_dir)
     if storage.path_exists(spark, path):
         rows = (
-            spark.read.parquet(path)
+            read_runs(spark, source_dir)
             .where((F.col("model_name") == model_name) & (F.col("status") == "FINISHED"))
             .orderBy(F.col("start_time").desc(), F.col("run_id"))
             .select("run_id").limit(1).collect()
@@ -245,7 +261,7 @@ def evaluate_saved_model(spark: SparkSession, source_dir: str, run_id: str | Non
         path = runs_path(spark, source_dir)
         if not storage.path_exists(spark, path):
             raise runs.RunNotFoundError(f"no experiment named {EXPERIMENT!r}")
-        run_id = runs.best_run(spark.read.parquet(path), EXPERIMENT).first()["run_id"]
+        run_id = runs.best_run(read_runs(spark, source_dir), EXPERIMENT).first()["run_id"]
     model = load_model(spark, source_dir, run_id)
     prepared = prep_jobs.ml_ready_table(spark, source_dir)
     scored = modeling.predict_barrels(model, prepared).withColumnRenamed(TARGET, "actual")

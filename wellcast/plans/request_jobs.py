@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast import storage
+from wellcast.functions.text import norm
 from wellcast.operators import cohort_stats, features, requests, runs, transforms
 from wellcast.plans import model_jobs
 from wellcast.schema import MODEL_FEATURES, TARGET
@@ -89,8 +90,7 @@ def explanation_context(spark: SparkSession, source_dir: str, run_id: str | None
     parsed = requests.parse_replies(reqs)
     derived = requests.derive_early(parsed)
     scored = score(ctx, reqs).where(F.col("status") == "predict")
-    imp_path = model_jobs._path(spark, source_dir, "importances")
-    imps = spark.read.parquet(imp_path).where(F.col("run_id") == ctx.run_id)
+    imps = model_jobs.read_importances(spark, source_dir).where(F.col("run_id") == ctx.run_id)
     top3 = [r["feature"] for r in runs.top_features(imps, 3).orderBy("rank").collect()]
     cohort = features.first_year_cohort(tables.read_panel(spark, source_dir))
     bench = cohort_stats.cohort_benchmarks(cohort).collect()[0]
@@ -115,10 +115,11 @@ def response_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_request_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Well fields read straight from the message text, reservoirs matched to the panel's names."""
+    # One row per distinct reservoir name of the panel (a handful of formations).
     names = (
-        features.first_year_cohort(tables.read_panel(spark, source_dir))
-        .select(F.upper(F.trim("reservoir")).alias("r")).where(F.col("r").isNotNull()).distinct()
-        .limit(1000).collect()
+        tables.read_panel(spark, source_dir)
+        .select(norm("reservoir").alias("r")).where(F.col("r").isNotNull() & (F.col("r") != "")).distinct()
+        .collect()
     )
     return requests.extract_fields(tables.read_requests(spark, source_dir), [r["r"] for r in names])
 
