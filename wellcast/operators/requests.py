@@ -281,7 +281,7 @@ def extract_fields(requests: DataFrame, reservoirs: list[str]) -> DataFrame:
     )
     mm = _num(msg, rf"(?i){_NUM}\s*(?:MM|million)\b")
     lbs = _num(msg, rf"(?i){_NUM}\s*(?:lbs|pounds)\b")
-    proppant = F.coalesce(mm * 1e6, lbs)
+    proppant = F.coalesce(F.round(mm * 1e6, 0), lbs)
     fluid = _num(msg, rf"(?i){_NUM}\s*(?:BBL|barrels)\s+(?:of\s+)?fluid")
     perf = _num(msg, rf"(?i){_NUM}\s*(?:ft|feet)\s+perforated")
     zone_txt = F.regexp_extract(msg, r"(?i)landing in (?:the )?([A-Za-z][A-Za-z ]*[A-Za-z])", 1)
