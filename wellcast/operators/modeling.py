@@ -228,7 +228,7 @@ def quality_gate(scored: DataFrame, actual: str = "actual", predicted: str = "pr
         *[c.alias("_raw_" + name) for c, name in zip(metric_columns(actual, predicted, rounded=False)[2:3], ["rmse"])],
         F.avg(actual).alias("_mean"),
     )
-    ratio = F.col("_raw_rmse") / F.col("_mean")
+    ratio = F.try_divide(F.col("_raw_rmse"), F.col("_mean"))
     return m.select(
         "r2",
         "mape",

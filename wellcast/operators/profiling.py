@@ -63,7 +63,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         "column_name",
         "data_type",
         (F.col("_rows") - F.col("missing")).cast("long").alias("non_null"),
-        F.bround(F.col("missing") * 100.0 / F.col("_rows"), 1).alias("null_pct"),
+        F.bround(F.try_divide(F.col("missing") * 100.0, F.col("_rows")), 1).alias("null_pct"),
         total.cast("long").alias("total_missing"),
     )
     return out
@@ -80,15 +80,26 @@ def top_missing_columns(profile: DataFrame, k: int = 20, marker_pct: float = 50.
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Rows repeating an earlier identical row (null equals null, NaN equals NaN)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
-    return groups.agg(
-        F.sum("_k").cast("long").alias("n_rows"),
-        F.sum(F.col("_k") - 1).cast("long").alias("duplicate_rows"),
-    ).select(
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"),
-        (F.col("duplicate_rows") * 100.0 / F.col("n_rows")).alias("duplicate_pct"),
+    """Rows repeating an earlier identical row (null equals null, NaN equals NaN).
+
+    Exact, in two steps: first only a 64-bit hash of each row is shuffled;
+    then the full rows of hash groups holding more than one row (the repeats
+    and any hash collisions) are grouped on every column.
+    """
+    cols = [F.col(c) for c in df.columns]
+    hashed = df.withColumn("_h", F.xxhash64(*cols, *[F.col(c).isNull() for c in df.columns]))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_k"))
+    shared = per_hash.where(F.col("_k") > 1).select("_h")
+    candidates = hashed.join(shared, "_h", "left_semi")
+    repeats = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k")).agg(
+        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("duplicate_rows")
+    )
+    total = per_hash.agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("n_rows"))
+    n = total.collect()[0]["n_rows"]
+    return repeats.select(
+        F.lit(n).cast("long").alias("n_rows"),
+        F.col("duplicate_rows").cast("long").alias("duplicate_rows"),
+        F.try_divide(F.col("duplicate_rows") * 100.0, F.lit(n)).alias("duplicate_pct"),
     )
 
 
@@ -145,7 +156,7 @@ def negative_audit(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select("_rows", per.alias("c")).select(
         "c.column_name",
         F.col("c.negatives").cast("long").alias("negatives"),
-        (F.col("c.negatives") * 100.0 / F.col("_rows")).alias("negative_pct"),
+        F.try_divide(F.col("c.negatives") * 100.0, F.col("_rows")).alias("negative_pct"),
     )
 
 
@@ -189,7 +200,7 @@ def categorical_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         _rank([F.coalesce(F.col("d"), F.lit(0)).desc(), F.col("k")]).alias("rank"),
         F.col("k").alias("column_name"),
         F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("distinct_values"),
-        (F.col("m") * 100.0 / F.col("_rows")).alias("missing_pct"),
+        F.try_divide(F.col("m") * 100.0, F.col("_rows")).alias("missing_pct"),
     )
 
 
