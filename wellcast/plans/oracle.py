@@ -461,6 +461,158 @@ IMPORTANCE_LOG_SQL = (
 )
 
 
+# --- advisor requests ---------------------------------------------------------
+
+_REPLY = f"regexp_replace(regexp_replace(reply, '```(json)?', '', 'g'), '{_STRIP}', '', 'g')"
+_NUM_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'INTEGER', 'UINTEGER', 'HUGEINT')"
+
+
+def _jt(key: str) -> str:
+    return f"json_type(j, '$.\"{key}\"')"
+
+
+def _truthy(key: str) -> str:
+    t = _jt(key)
+    path = f"'$.\"{key}\"'"
+    return (
+        f"coalesce(CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(j, {path}) AS BOOLEAN) "
+        f"WHEN {t} IN {_NUM_TYPES} THEN CAST(json_extract(j, {path}) AS DOUBLE) <> 0 "
+        f"WHEN {t} = 'VARCHAR' THEN length(json_extract_string(j, {path})) > 0 "
+        f"WHEN {t} IN ('ARRAY', 'OBJECT') THEN true ELSE false END, false)"
+    )
+
+
+def _number(key: str) -> str:
+    t = _jt(key)
+    path = f"'$.\"{key}\"'"
+    s = f"regexp_replace(json_extract_string(j, {path}), '{_STRIP}', '', 'g')"
+    return (
+        f"CASE WHEN {t} IN {_NUM_TYPES} THEN CAST(json_extract(j, {path}) AS DOUBLE) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS DOUBLE) END"
+    )
+
+
+def _category(key: str) -> str:
+    t = _jt(key)
+    text = f"json_extract_string(j, '$.\"{key}\"')"
+    return f"CASE WHEN {t} = 'VARCHAR' OR {t} IN {_NUM_TYPES} THEN {_norm(text)} END"
+
+
+_FIELD_KEYS = [("DI Lateral Length", "lateral_length"), ("Total Proppant", "total_proppant"),
+               ("Total Fluid", "total_fluid"), ("Gross Perforated Interval", "perf_interval")]
+_MONTH_KEYS = [(f"oil_month_{m}", f"oil_month_{m}") for m in (1, 2, 3)]
+_GIVEN = ["cum_oil_3mo", "cum_oil_6mo", "peak_monthly_oil", "decline_rate_m1_to_m6", "oil_per_perf_ft_m1"]
+
+PARSED_CTE = (
+    "r AS (SELECT DISTINCT ON (request_id) request_id, reply FROM advisor_requests ORDER BY request_id), "
+    f"c AS (SELECT request_id, CASE WHEN json_valid({_REPLY}) THEN CAST({_REPLY} AS JSON) END AS j FROM r), "
+    "fl AS (SELECT request_id, j, j IS NULL OR json_type(j) <> 'OBJECT' AS parse_error FROM c), "
+    f"f2 AS (SELECT *, NOT parse_error AND {_truthy('off_topic')} AS off_topic FROM fl), "
+    f"f3 AS (SELECT *, NOT parse_error AND NOT off_topic AND {_truthy('greeting')} AS greeting FROM f2), "
+    "parsed AS (SELECT request_id, parse_error, off_topic, greeting, "
+    + ", ".join(f"CASE WHEN NOT (parse_error OR off_topic OR greeting) THEN {_number(k)} END AS {n}"
+                for k, n in _FIELD_KEYS)
+    + ", "
+    + ", ".join(f"CASE WHEN NOT (parse_error OR off_topic OR greeting) THEN {_category(k)} END AS {n}"
+                for k, n in [("Reservoir", "reservoir"), ("DI Landing Zone", "landing_zone")])
+    + ", "
+    + ", ".join(f"CASE WHEN NOT (parse_error OR off_topic OR greeting) THEN {_number(k)} END AS {n}"
+                for k, n in _MONTH_KEYS)
+    + ", "
+    + ", ".join(f"CASE WHEN NOT (parse_error OR off_topic OR greeting) THEN {_number(k)} END AS given_{k}"
+                for k in _GIVEN)
+    + " FROM f3)"
+)
+
+PARSE_REQUEST_JSON_SQL = (
+    f"WITH {PARSED_CTE} SELECT request_id, parse_error, off_topic, greeting, lateral_length, total_proppant, "
+    "total_fluid, perf_interval, reservoir, landing_zone, oil_month_1, oil_month_2, oil_month_3 FROM parsed"
+)
+
+ROUTE_REQUESTS_SQL = (
+    f"WITH {PARSED_CTE}, m AS (SELECT *, list_filter([CASE WHEN lateral_length IS NULL THEN 'DI Lateral Length (ft)' END, "
+    "CASE WHEN total_proppant IS NULL THEN 'Total Proppant (lbs)' END, "
+    "CASE WHEN reservoir IS NULL THEN 'Reservoir (category)' END], lambda x: x IS NOT NULL) AS absent FROM parsed) "
+    "SELECT request_id, CASE WHEN parse_error OR off_topic THEN 'clarify' WHEN greeting THEN 'greeting' "
+    "WHEN len(absent) > 0 THEN 'missing' ELSE 'predict' END AS status, "
+    "CASE WHEN NOT (parse_error OR off_topic OR greeting) AND len(absent) > 0 THEN absent "
+    "ELSE CAST([] AS VARCHAR[]) END AS missing FROM m"
+)
+
+DERIVE_EARLY_FEATURES_SQL = (
+    f"WITH {PARSED_CTE}, u AS (SELECT *, coalesce(oil_month_1, 0) AS m1, coalesce(oil_month_2, 0) AS m2, "
+    "coalesce(oil_month_3, 0) AS m3 FROM parsed WHERE NOT (parse_error OR off_topic OR greeting)), "
+    "d4 AS (SELECT *, CASE WHEN m3 > 0 THEN m3 * 0.85 ELSE m2 * 0.85 * 0.85 END AS m4, "
+    "coalesce(given_cum_oil_3mo, m1 + m2 + m3) AS c3 FROM u), "
+    "d6 AS (SELECT *, coalesce(given_cum_oil_6mo, c3 + m4 + m4 * 0.85 + m4 * 0.85 * 0.85) AS c6 FROM d4) "
+    "SELECT request_id, "
+    "CASE WHEN m1 > 0 THEN c3 ELSE given_cum_oil_3mo END AS cum_oil_3mo, "
+    "CASE WHEN m1 > 0 THEN c6 ELSE given_cum_oil_6mo END AS cum_oil_6mo, "
+    "CASE WHEN m1 > 0 THEN coalesce(given_peak_monthly_oil, greatest(m1, m2, m3)) ELSE given_peak_monthly_oil END "
+    "AS peak_monthly_oil, "
+    "CASE WHEN m1 > 0 THEN coalesce(given_decline_rate_m1_to_m6, greatest(0.0, least(1.0, (m1 - (c6 - c3) / 3) / m1))) "
+    "ELSE given_decline_rate_m1_to_m6 END AS decline_rate_m1_to_m6, "
+    "CASE WHEN m1 > 0 THEN coalesce(given_oil_per_perf_ft_m1, CASE WHEN perf_interval > 0 THEN m1 / perf_interval END) "
+    "ELSE given_oil_per_perf_ft_m1 END AS oil_per_perf_ft_m1 FROM d6"
+)
+
+
+# --- preparation --------------------------------------------------------------
+
+_NUMERIC = ["total_proppant", "total_fluid", "perf_interval", "lateral_length", "oil_month_1", "oil_month_2",
+            "oil_month_3", "cum_oil_3mo", "cum_oil_6mo", "peak_monthly_oil", "decline_rate_m1_to_m6",
+            "avg_gor_12mo", "oil_per_perf_ft_m1", "vintage_year"]
+_IMPUTED = _NUMERIC + ["cum_oil_12mo"]
+_CATS = ["reservoir", "landing_zone", "production_type", "well_status"]
+
+PREP_CTE = (
+    FEATURES_CTE
+    + ", med AS (SELECT " + ", ".join(f"median(CAST({c} AS DOUBLE)) AS med_{c}" for c in _IMPUTED) + " FROM feat), "
+    + "imp AS (SELECT well_id, operator, "
+    + ", ".join(f"coalesce(CAST({c} AS DOUBLE), med_{c}) AS {c}" for c in _IMPUTED) + ", "
+    + ", ".join(f"{_norm(f'coalesce({c}, ' + chr(39) + 'UNKNOWN' + chr(39) + ')')} AS {c}" for c in _CATS)
+    + " FROM feat, med), "
+    + "vocab AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS col, label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS code "
+        f"FROM (SELECT DISTINCT {c} AS label FROM imp)" for c in _CATS) + "), "
+    + "mom AS (SELECT " + ", ".join(f"avg({c}) AS mean_{c}, stddev_pop({c}) AS sd_{c}" for c in _NUMERIC)
+    + " FROM imp)"
+)
+
+TRANSFORM_STATE_SQL = (
+    f"WITH {PANEL_CTE}, {PREP_CTE} "
+    "SELECT col AS \"column\", 'code' AS kind, label, CAST(code AS DOUBLE) AS value FROM vocab UNION ALL "
+    + " UNION ALL ".join(f"SELECT '{c}', 'median', NULL, med_{c} FROM med" for c in _IMPUTED) + " UNION ALL "
+    + " UNION ALL ".join(f"SELECT '{c}', 'mean', NULL, mean_{c} FROM mom" for c in _NUMERIC) + " UNION ALL "
+    + " UNION ALL ".join(f"SELECT '{c}', 'scale', NULL, CASE WHEN sd_{c} = 0 THEN 1.0 ELSE sd_{c} END FROM mom"
+                         for c in _NUMERIC)
+)
+
+_ML_SELECT = (
+    "SELECT imp.well_id, "
+    + ", ".join(
+        f"(imp.{c} - mean_{c}) / CASE WHEN sd_{c} = 0 THEN 1.0 ELSE sd_{c} END AS {c}" if c in _NUMERIC else f"imp.{c}"
+        for c in ["oil_month_1", "oil_month_2", "oil_month_3", "cum_oil_3mo", "cum_oil_6mo", "cum_oil_12mo",
+                  "peak_monthly_oil", "decline_rate_m1_to_m6", "avg_gor_12mo", "oil_per_perf_ft_m1",
+                  "total_proppant", "total_fluid", "perf_interval", "lateral_length"]
+    )
+    + ", " + ", ".join(f"v_{c}.code AS {c}" for c in _CATS)
+    + ", imp.operator, (imp.vintage_year - mean_vintage_year) / CASE WHEN sd_vintage_year = 0 THEN 1.0 "
+    "ELSE sd_vintage_year END AS vintage_year FROM imp, mom "
+    + " ".join(f"JOIN vocab v_{c} ON v_{c}.col = '{c}' AND v_{c}.label = imp.{c}" for c in _CATS)
+    + " WHERE imp.cum_oil_12mo > 0"
+)
+
+BUILD_ML_READY_TABLE_SQL = f"WITH {PANEL_CTE}, {PREP_CTE} {_ML_SELECT}"
+
+TRIM_TARGET_QUANTILE_SQL = (
+    f"WITH {PANEL_CTE}, {PREP_CTE}, ml AS ({_ML_SELECT}), "
+    "cap AS (SELECT quantile_cont(cum_oil_12mo, 0.99) AS cap FROM ml) "
+    "SELECT well_id, cum_oil_12mo, cap FROM ml, cap WHERE cum_oil_12mo <= cap"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for the queries that have one."""
     return {
@@ -501,4 +653,10 @@ def oracle_queries() -> dict[str, str]:
         "tag_best_run": TAG_BEST_RUN_SQL,
         "top_features": TOP_FEATURES_SQL,
         "importance_log": IMPORTANCE_LOG_SQL,
+        "parse_request_json": PARSE_REQUEST_JSON_SQL,
+        "route_requests": ROUTE_REQUESTS_SQL,
+        "derive_early_features": DERIVE_EARLY_FEATURES_SQL,
+        "transform_state": TRANSFORM_STATE_SQL,
+        "build_ml_ready_table": BUILD_ML_READY_TABLE_SQL,
+        "trim_target_quantile": TRIM_TARGET_QUANTILE_SQL,
     }
