@@ -70,7 +70,7 @@ CONFIGS_BY_NAME = {c.name: c for c in SWEEP_CONFIGS}
 
 # Penalties of boosted trees that MLlib's GBT has no counterpart for.
 UNAPPLIED_PARAMS = ("reg_alpha", "reg_lambda")
-MAX_BINS = 128
+MAX_BINS = 64
 
 
 def _subset_strategy(value) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.text import norm, strip_ws
+from wellcast.operators import transforms
 from wellcast.schema import NUMERIC_FEATURES, UNKNOWN
 
 # Reply keys of the numeric well fields and the parsed column they fill.
@@ -209,16 +210,10 @@ def request_features(
     }
     for c, expr in labels.items():
         cols.append(norm(expr).alias(f"_lab_{c}"))
-    out = ready.select(*cols)
-    unknown_code = {
-        r["column"]: int(r["code"])
-        for r in vocab.where(F.col("label") == UNKNOWN).select("column", "code").collect()
-    }
-    for c in labels:
-        v = vocab.where(F.col("column") == c).select(F.col("label").alias("_l"), F.col("code").alias("_c"))
-        out = out.join(v, F.col(f"_lab_{c}") == F.col("_l"), "left").withColumn(
-            c, F.coalesce(F.col("_c"), F.lit(unknown_code.get(c, 0))).cast("int")
-        ).drop("_l", "_c", f"_lab_{c}")
+    out = ready.select(*cols).select(
+        "request_id", *NUMERIC_FEATURES, *[F.col(f"_lab_{c}").alias(c) for c in labels]
+    )
+    out = transforms.encode_labels(out, vocab, list(labels), transforms.unknown_codes(vocab))
     return out.select("request_id", *NUMERIC_FEATURES, *labels.keys())
 
 

@@ -143,6 +143,55 @@ def fit_state(features: DataFrame) -> PreparationState:
     return PreparationState(medians, vocab, moments)
 
 
+# Vocabularies up to this many labels in total are looked up from a map literal
+# shipped with the plan; larger ones are joined.
+MAX_INLINE_LABELS = 100_000
+
+
+def vocabulary_maps(vocab: DataFrame, limit: int = MAX_INLINE_LABELS) -> dict[str, dict[str, int]] | None:
+    """Vocabularies as driver-side dicts when they hold at most ``limit`` labels, else None."""
+    rows = vocab.select("column", "label", "code").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    maps: dict[str, dict[str, int]] = {}
+    for r in rows:
+        maps.setdefault(r["column"], {})[r["label"]] = int(r["code"])
+    return maps
+
+
+def _lookup(label: F.Column, mapping: dict[str, int]) -> F.Column:
+    if not mapping:
+        return F.lit(None).cast("int")
+    m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(m, label)
+
+
+def encode_labels(df: DataFrame, vocab: DataFrame, cols: list[str], fallback: dict[str, int]) -> DataFrame:
+    """Replace each label column by its code, or by ``fallback[column]`` when absent."""
+    maps = vocabulary_maps(vocab)
+    if maps is not None:
+        return df.select(*[
+            F.coalesce(_lookup(F.col(c), maps.get(c, {})), F.lit(fallback.get(c, 0))).cast("int").alias(c)
+            if c in cols else F.col(c)
+            for c in df.columns
+        ])
+    out = df
+    for c in cols:
+        v = vocab.where(F.col("column") == c).select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
+        joined = out.join(v, F.col(c) == F.col(f"_l_{c}"), "left")
+        out = joined.withColumn(c, F.coalesce(F.col(f"_c_{c}"), F.lit(fallback.get(c, 0))).cast("int")).drop(
+            f"_l_{c}", f"_c_{c}"
+        )
+    return out
+
+
+def unknown_codes(vocab: DataFrame) -> dict[str, int]:
+    return {
+        r["column"]: int(r["code"])
+        for r in vocab.where(F.col("label") == UNKNOWN).select("column", "code").collect()
+    }
+
+
 def encode(df: DataFrame, vocab: DataFrame, unseen: str = "error", cols: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Replace each label by its code; unseen labels take UNKNOWN's code.
 
@@ -150,23 +199,18 @@ def encode(df: DataFrame, vocab: DataFrame, unseen: str = "error", cols: list[st
     :class:`UnseenLabelError` naming the column when any label is unseen, and
     ``unseen="first"`` uses code 0.
     """
-    unknown_code = {
-        r["column"]: int(r["code"])
-        for r in vocab.where(F.col("label") == UNKNOWN).select("column", "code").collect()
-    }
-    out = df
-    for c in cols:
-        v = vocab.where(F.col("column") == c).select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
-        if unseen == "error" and c not in unknown_code:
-            missing = out.select(c).distinct().join(v, F.col(c) == F.col(f"_l_{c}"), "left_anti").limit(1).collect()
+    unknown_code = unknown_codes(vocab)
+    if unseen == "error":
+        for c in cols:
+            if c in unknown_code:
+                continue
+            v = vocab.where(F.col("column") == c).select(F.col("label").alias("_l"))
+            missing = df.select(c).distinct().join(v, F.col(c) == F.col("_l"), "left_anti").limit(1).collect()
             if missing:
                 raise UnseenLabelError(
                     f"column {c}: label {missing[0][c]!r} is not in the stored vocabulary, which has no {UNKNOWN}"
                 )
-        fallback = F.lit(unknown_code.get(c, 0))
-        joined = out.join(v, F.col(c) == F.col(f"_l_{c}"), "left")
-        out = joined.withColumn(c, F.coalesce(F.col(f"_c_{c}"), fallback).cast("int")).drop(f"_l_{c}", f"_c_{c}")
-    return out
+    return encode_labels(df, vocab, cols, unknown_code)
 
 
 def scale(df: DataFrame, moments: dict[str, tuple[float | None, float | None]]) -> DataFrame:
