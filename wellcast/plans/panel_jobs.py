@@ -28,11 +28,18 @@ def ingest_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pipeline's cleaned panel, written as a table; rows removed per rule are logged."""
     panel = tables.read_panel(spark, source_dir)
-    clean = cleaning.clean_panel(panel)
-    out = storage.write_table(clean, storage.table_path(spark, source_dir, "clean_panel"))
-    funnel = cleaning.cleaning_funnel(panel).collect()
-    for r in funnel[:4]:
-        log.info("clean_panel rule %s (%s): removed %d rows", r["step"], r["rule"], r["rows_removed"])
+    rule = cleaning.negative_rule_for(cleaning.type_rule(panel))
+    out = storage.write_table(cleaning.clean_panel(panel, rule), storage.table_path(spark, source_dir, "clean_panel"))
+    # One small aggregate: rows by how many of the four rules they pass.
+    passed = {r["level"]: r["n"] for r in cleaning.funnel_levels(panel, rule).groupBy("level").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    names = ["production_type", "negative_volumes", "producing_days", "month_number"]
+    report = [(step, name, int(passed.get(step - 1, 0))) for step, name in enumerate(names, start=1)]
+    for step, name, removed in report:
+        log.info("clean_panel rule %d (%s): removed %d rows", step, name, removed)
+    spark.createDataFrame(report, "step int, rule string, rows_removed bigint").write.mode("overwrite").parquet(
+        storage.table_path(spark, source_dir, "clean_panel_report")
+    )
     return out
 
 
@@ -78,5 +85,4 @@ __all__ = [
     "well_feature_table",
     "first_year_cohort_table",
     "cohort",
-    "F",
 ]

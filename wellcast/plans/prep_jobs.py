@@ -54,9 +54,25 @@ def build_ml_ready_table(spark: SparkSession, source_dir: str) -> DataFrame:
     out = storage.write_table(kept, ml_ready_path(spark, source_dir))
     dropped = wells.count() - out.count()
     log.info("build_ml_ready_table: %d wells dropped for a null or zero target", dropped)
+    save_state_views(spark, source_dir, state_table, dropped)
     return out
 
 
+def save_state_views(spark: SparkSession, source_dir: str, state_table: DataFrame, dropped: int) -> None:
+    """The state as a vocabulary table (column, label, code), a scaler table and the drop report."""
+    vocab = state_table.where(F.col("kind") == "code").select(
+        "column", "label", F.col("value").cast("int").alias("code")
+    )
+    vocab.write.mode("overwrite").parquet(storage.table_path(spark, source_dir, "vocabularies"))
+    scalars = state_table.where(F.col("kind") != "code").groupBy("column").agg(
+        *[F.max(F.when(F.col("kind") == k, F.col("value"))).alias(k) for k in ("median", "mean", "scale")]
+    )
+    scalars.write.mode("overwrite").parquet(storage.table_path(spark, source_dir, "scalers"))
+    spark.createDataFrame([("null_or_zero_target", int(dropped))], "reason string, wells bigint").write.mode(
+        "overwrite"
+    ).parquet(storage.table_path(spark, source_dir, "ml_ready_report"))
+
+
 def ml_ready_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored model-ready table, built first when absent."""
     path = ml_ready_path(spark, source_dir)

@@ -61,33 +61,37 @@ def _local_path(path: str) -> str | None:
     return path
 
 
-def source_fingerprint(source_dir: str, tables: list[str]) -> str:
-    """Short stable id of an input folder and the state of the tables it holds."""
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
+    """Short stable id of an input folder and the state (size, modification time) of its tables."""
     h = hashlib.sha1()
-    h.update(os.path.abspath(source_dir).encode() if "://" not in source_dir else source_dir.encode())
     local = _local_path(source_dir)
+    h.update((os.path.abspath(local) if local is not None else source_dir).encode())
     for name in sorted(tables):
         h.update(name.encode())
-        if local is not None:
-            path = os.path.join(local, f"{name}.parquet")
-            try:
-                st = os.stat(path)
-                h.update(f"{st.st_size}:{int(st.st_mtime)}".encode())
-            except OSError:
-                h.update(b"missing")
+        jpath, fs = _hadoop_path(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
+        if fs.exists(jpath):
+            status = fs.getFileStatus(jpath)
+            size = fs.getContentSummary(jpath).getLength()
+            h.update(f"{size}:{status.getModificationTime()}".encode())
+        else:
+            h.update(b"missing")
     return h.hexdigest()[:16]
 
 
 def table_path(spark: SparkSession, source_dir: str, name: str, tables: list[str] | None = None) -> str:
     """Location of a derived table ``name`` for the inputs in ``source_dir``."""
-    fp = source_fingerprint(source_dir, tables or ["well_months"])
+    fp = source_fingerprint(spark, source_dir, tables or ["well_months"])
     return f"{tables_root(spark)}/{fp}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 

@@ -16,9 +16,7 @@ micro-batch writes its output under a folder named by its batch id
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast import storage
@@ -28,8 +26,9 @@ from wellcast.schema import PANEL_COLUMNS, PANEL_SCHEMA, VOLUME_COLUMNS
 from wellcast.sources.tables import typed_panel
 
 
-def _local(path: str) -> str | None:
-    return storage._local_path(path)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jpath, fs = storage._hadoop_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -38,8 +37,7 @@ def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema, m
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    local = _local(path)
-    if local is not None and os.path.isfile(local):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
     return reader.parquet(path)
 
@@ -182,5 +180,4 @@ __all__ = [
     "stream_first_year_target",
     "stream_panel_audit",
     "read_table_stream",
-    "Window",
 ]
