@@ -81,7 +81,36 @@ def _subset_strategy(value) -> str:
     return str(float(value))
 
 
-def build_regressor(config: ModelConfig, features_col: str = "features", label_col: str = "label"):
+def _bytes(size: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    size = size.strip().lower().rstrip("b")
+    if size and size[-1] in units:
+        return int(float(size[:-1]) * units[size[-1]])
+    return int(size)
+
+
+def tree_memory_mb(spark) -> int:
+    """Per-task memory for MLlib's split statistics, so that all task slots fit in the heap.
+
+    MLlib allocates ``maxMemoryInMB`` in every training task; with many task
+    slots per JVM the default of 256 MB can exceed the heap.  The budget is a
+    quarter of the unified memory share divided by the task slots, between 16
+    and 256 MB.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap = int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory())
+        slots = max(1, sc.defaultParallelism)
+    else:
+        heap = _bytes(conf.get("spark.executor.memory", "1g"))
+        slots = max(1, int(conf.get("spark.executor.cores", "1")) // max(1, int(conf.get("spark.task.cpus", "1"))))
+    budget = heap * 0.6 / slots / 4 / (1 << 20)
+    return int(max(16, min(256, budget)))
+
+
+def build_regressor(config: ModelConfig, features_col: str = "features", label_col: str = "label",
+                    memory_mb: int = 256):
     algo = config.normalized_algorithm()
     p = config.params
     seed = int(p.get("random_state", 42))
@@ -92,7 +121,7 @@ def build_regressor(config: ModelConfig, features_col: str = "features", label_c
             maxDepth=int(p.get("max_depth", 5)),
             minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
             featureSubsetStrategy=_subset_strategy(p.get("max_features", "auto")),
-            maxBins=MAX_BINS, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
+            maxBins=MAX_BINS, seed=seed, maxMemoryInMB=memory_mb,
         )
     leaf = p.get("min_child_weight", p.get("min_samples_leaf", 1))
     return GBTRegressor(
@@ -103,7 +132,7 @@ def build_regressor(config: ModelConfig, features_col: str = "features", label_c
         minInstancesPerNode=int(leaf),
         subsamplingRate=float(p.get("subsample", 1.0)),
         featureSubsetStrategy=_subset_strategy(p.get("colsample_bytree")),
-        maxBins=MAX_BINS, seed=seed,
+        maxBins=MAX_BINS, seed=seed, maxMemoryInMB=memory_mb,
     )
 
 
@@ -116,9 +145,9 @@ def training_frame(prepared: DataFrame, features: list[str] = MODEL_FEATURES) ->
     )
 
 
-def build_pipeline(config: ModelConfig, features: list[str] = MODEL_FEATURES) -> Pipeline:
+def build_pipeline(config: ModelConfig, features: list[str] = MODEL_FEATURES, memory_mb: int = 256) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, build_regressor(config)])
+    return Pipeline(stages=[assembler, build_regressor(config, memory_mb=memory_mb)])
 
 
 def predict_barrels(model: PipelineModel, prepared: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ DEFAULT_MODEL = "random_forest_baseline"
 TEST_SIZE = 0.2
 SEED = 42
 TRIM_P = 0.99
+WELLS_PER_PARTITION = 50_000
 
 
 def _path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -93,8 +94,11 @@ def shared_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_data(spark: SparkSession, source_dir: str) -> DataFrame:
     prepared = prep_jobs.ml_ready_table(spark, source_dir)
     trimmed = modeling.trim_target_quantile(prepared, TRIM_P).drop("cap")
+    trimmed = storage.reliable_checkpoint(trimmed)
     data = modeling.training_frame(trimmed).join(shared_split(spark, source_dir), "well_id")
-    parts = max(1, min(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    # About 50k wells per partition, at most the shuffle partition count.
+    max_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(max_parts, -(-trimmed.count() // WELLS_PER_PARTITION)))
     # Fixed row placement, so a rerun with the same seed samples the same rows.
     ordered = data.repartitionByRange(parts, "well_id").sortWithinPartitions("well_id")
     return storage.reliable_checkpoint(ordered)
@@ -134,7 +138,7 @@ def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data:
     train = data.where(F.col("split") == "train")
     start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     t0 = time.perf_counter()
-    model = modeling.build_pipeline(config).fit(train)
+    model = modeling.build_pipeline(config, memory_mb=modeling.tree_memory_mb(spark)).fit(train)
     fit_seconds = time.perf_counter() - t0
     scored = modeling.predict_barrels(model, data).join(data.select("well_id", "split"), "well_id")
     metrics_rows = modeling.regression_metrics(
@@ -198,15 +202,21 @@ def train_one_run(spark: SparkSession, source_dir: str, config: ModelConfig | No
 
 
 def model_sweep(spark: SparkSession, source_dir: str, configs: list[ModelConfig] | None = None,
-                parallelism: int = 6) -> DataFrame:
+                parallelism: int = 3) -> DataFrame:
     """Train every configuration on one shared split and report the best by test R squared."""
     configs = configs or SWEEP_CONFIGS
     for c in configs:
         c.normalized_algorithm()
     data = training_data(spark, source_dir)
-    # Independent fits run as concurrent Spark jobs on the same cluster.
+    # Independent fits run as concurrent Spark jobs on the same cluster, the
+    # costliest first so the longest fit starts at once.
+    def cost(c: ModelConfig) -> float:
+        return float(c.params.get("n_estimators", 100)) * float(c.params.get("max_depth", 3))
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda c: (c, fit_and_log(spark, source_dir, c, data)), configs))
+        futures = {c.name: pool.submit(fit_and_log, spark, source_dir, c, data)
+                   for c in sorted(configs, key=cost, reverse=True)}
+        results = [(c, futures[c.name].result()) for c in configs]
     rows = []
     for c, (run_id, metrics_rows) in results:
         test = next((r for r in metrics_rows if r["split"] == "test"), None)
