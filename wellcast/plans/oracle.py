@@ -111,6 +111,13 @@ FEATURES_CTE = (
 
 CLEAN_PANEL_SQL = f"WITH {PANEL_CTE}, {CLEAN_CTE} SELECT " + ", ".join(_ALL) + " FROM clean"
 
+INGEST_MONTHLY_EXPORT_SQL = f"WITH {PANEL_CTE} SELECT * FROM p"
+
+PREVIEW_ROWS_SQL = (
+    "SELECT * FROM well_months WHERE days = 0 AND NOT isnan(days) "
+    "ORDER BY well_id, production_date NULLS LAST, month_no NULLS LAST, reported_at LIMIT 5"
+)
+
 CLEANING_FUNNEL_SQL = (
     f"WITH {PANEL_CTE}, {CLEAN_CTE}, "
     "short AS (SELECT * FROM clean WHERE well_id IN "
@@ -617,6 +624,8 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for the queries that have one."""
     return {
         "clean_panel": CLEAN_PANEL_SQL,
+        "ingest_monthly_export": INGEST_MONTHLY_EXPORT_SQL,
+        "preview_rows": PREVIEW_ROWS_SQL,
         "cleaning_funnel": CLEANING_FUNNEL_SQL,
         "first_year_cohort": FIRST_YEAR_COHORT_SQL,
         "monthly_wide_table": MONTHLY_WIDE_TABLE_SQL,
