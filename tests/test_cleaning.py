@@ -75,3 +75,12 @@ def test_short_well_rule_uses_largest_month(spark):
     rows = [r for r in well_months("GAPPY", 12) if r[2] in (1.0, 2.0, 12.0)] + well_months("SHORT", 11)
     out = cleaning.drop_short_wells(cleaning.clean_panel(panel(spark, rows)))
     assert {r[0] for r in out.select("well_id").distinct().collect()} == {"GAPPY"}
+
+
+def test_rule_profile_matches_the_funnel(spark, sf001):
+    from wellcast.sources import tables
+    panel = tables.read_panel(spark, sf001)
+    profile = cleaning.rule_profile(panel)
+    funnel = {r["step"]: r["rows_removed"] for r in cleaning.cleaning_funnel(panel).collect()}
+    assert profile.removed_per_rule() == [funnel[s] for s in range(1, 5)]
+    assert profile.rule() == cleaning.negative_rule_for(cleaning.type_rule(panel))

@@ -89,6 +89,47 @@ def negative_rule_for(df: DataFrame) -> NegativeRule:
     return resolve_negative_rule(volume_patterns(df))
 
 
+@dataclass(frozen=True)
+class RuleProfile:
+    """Row counts of the panel by rule outcome, from one small aggregate.
+
+    Each entry is ``(type_ok, volume states, days_ok, month_ok) -> rows``;
+    there are at most 2 * 81 * 2 * 2 of them whatever the panel size.
+    """
+
+    counts: tuple[tuple[tuple, int], ...]
+
+    def rule(self) -> NegativeRule:
+        typed = [(k[1:5], n) for k, n in self.counts if k[0]]
+        return resolve_negative_rule(typed)
+
+    def removed_per_rule(self) -> list[int]:
+        rule = self.rule()
+        idx = [VOLUME_COLUMNS.index(c) for c in rule.filtered]
+        total = sum(n for _, n in self.counts)
+        typed = [(k, n) for k, n in self.counts if k[0]]
+        kept_neg = [(k, n) for k, n in typed if all(k[1 + i] == "ok" for i in idx)]
+        kept_days = [(k, n) for k, n in kept_neg if k[5]]
+        kept_month = [(k, n) for k, n in kept_days if k[6]]
+        sizes = [total] + [sum(n for _, n in rows) for rows in (typed, kept_neg, kept_days, kept_month)]
+        return [sizes[i] - sizes[i + 1] for i in range(4)]
+
+
+def rule_profile(panel: DataFrame) -> RuleProfile:
+    """Counts by (oil type, four volume states, days > 0, month >= 1) in one pass."""
+    keys = [
+        F.coalesce(is_oil_type(), F.lit(False)).alias("t"),
+        *[_state(c).alias(f"_s_{c}") for c in VOLUME_COLUMNS],
+        F.coalesce(days_rule(), F.lit(False)).alias("d"),
+        month_rule().alias("m"),
+    ]
+    rows = panel.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    return RuleProfile(tuple(
+        ((bool(r["t"]), *[r[f"_s_{c}"] for c in VOLUME_COLUMNS], bool(r["d"]), bool(r["m"])), int(r["n"]))
+        for r in rows
+    ))
+
+
 # ---------------------------------------------------------------------------
 # clean_panel
 # ---------------------------------------------------------------------------

@@ -96,9 +96,9 @@ def training_data(spark: SparkSession, source_dir: str) -> DataFrame:
     trimmed = modeling.trim_target_quantile(prepared, TRIM_P).drop("cap")
     trimmed = storage.reliable_checkpoint(trimmed)
     data = modeling.training_frame(trimmed).join(shared_split(spark, source_dir), "well_id")
-    # About 50k wells per partition, at most the shuffle partition count.
-    max_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(max_parts, -(-trimmed.count() // WELLS_PER_PARTITION)))
+    # At least one partition per task slot, and about 50k wells per partition beyond that.
+    slots = max(1, spark.sparkContext.defaultParallelism)
+    parts = max(slots, -(-trimmed.count() // WELLS_PER_PARTITION))
     # Fixed row placement, so a rerun with the same seed samples the same rows.
     ordered = data.repartitionByRange(parts, "well_id").sortWithinPartitions("well_id")
     return storage.reliable_checkpoint(ordered)

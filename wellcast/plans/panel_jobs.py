@@ -26,15 +26,18 @@ def ingest_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The pipeline's cleaned panel, written as a table; rows removed per rule are logged."""
+    """The pipeline's cleaned panel, written as a table, with the rows removed at each rule.
+
+    One small aggregate gives both the data-dependent negative rule and the
+    per-rule counts; the second pass writes the surviving rows.
+    """
     panel = tables.read_panel(spark, source_dir)
-    rule = cleaning.negative_rule_for(cleaning.type_rule(panel))
-    out = storage.write_table(cleaning.clean_panel(panel, rule), storage.table_path(spark, source_dir, "clean_panel"))
-    # One small aggregate: rows by how many of the four rules they pass.
-    passed = {r["level"]: r["n"] for r in cleaning.funnel_levels(panel, rule).groupBy("level").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
+    profile = cleaning.rule_profile(panel)
+    clean = cleaning.clean_panel(panel, profile.rule())
+    out = storage.write_table(clean, storage.table_path(spark, source_dir, "clean_panel"))
     names = ["production_type", "negative_volumes", "producing_days", "month_number"]
-    report = [(step, name, int(passed.get(step - 1, 0))) for step, name in enumerate(names, start=1)]
+    report = [(step, name, removed) for step, (name, removed) in
+              enumerate(zip(names, profile.removed_per_rule()), start=1)]
     for step, name, removed in report:
         log.info("clean_panel rule %d (%s): removed %d rows", step, name, removed)
     spark.createDataFrame(report, "step int, rule string, rows_removed bigint").write.mode("overwrite").parquet(
