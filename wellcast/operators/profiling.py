@@ -239,3 +239,28 @@ def decline_curve(rows: DataFrame, lo: float = 1, hi: float = 36, approx: bool =
     return moments.join(q, "month_no", "left").select(
         "month_no", F.col("n").cast("long"), "mean", "median", "p25", "p75"
     )
+
+
+def restatement_audit(panel: DataFrame) -> DataFrame:
+    """Well-months reported more than once: report count and first versus latest oil.
+
+    The first report is the earliest ``reported_at`` (ties: smaller oil), the
+    latest the most recent (ties: larger oil).  Rows without a production date
+    are left out.  One aggregate per (well, month) with map-side combining, so
+    a well with very many reports does not gather its rows in one place.
+    """
+    rows = panel.where(F.col("production_date").isNotNull())
+    t, oil = F.col("reported_at"), F.col("oil")
+    agg = rows.groupBy("well_id", "production_date").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct(oil).alias("distinct_oil"),
+        F.min(F.struct(t.alias("t"), oil.alias("v")))["v"].alias("first_oil"),
+        F.max(F.struct(t.alias("t"), oil.alias("v")))["v"].alias("latest_oil"),
+        F.min(t).alias("first_reported_at"),
+        F.max(t).alias("latest_reported_at"),
+    )
+    return agg.where(F.col("reports") > 1).select(
+        "well_id", "production_date", F.col("reports").cast("long"), F.col("distinct_oil").cast("long"),
+        "first_oil", "latest_oil", (F.col("latest_oil") - F.col("first_oil")).alias("oil_change"),
+        "first_reported_at", "latest_reported_at",
+    )

@@ -107,6 +107,10 @@ def decline_curve_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.decline_curve(_oil_rows(spark, source_dir), approx=True)
 
 
+def restatement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.restatement_audit(_panel(spark, source_dir))
+
+
 # --- cohort statistics ------------------------------------------------------
 
 

@@ -113,6 +113,15 @@ CLEAN_PANEL_SQL = f"WITH {PANEL_CTE}, {CLEAN_CTE} SELECT " + ", ".join(_ALL) + "
 
 INGEST_MONTHLY_EXPORT_SQL = f"WITH {PANEL_CTE} SELECT * FROM p"
 
+RESTATEMENT_AUDIT_SQL = (
+    f"WITH {PANEL_CTE} SELECT well_id, production_date, count(*) AS reports, count(DISTINCT oil) AS distinct_oil, "
+    "first(oil ORDER BY reported_at, oil NULLS FIRST) AS first_oil, "
+    "first(oil ORDER BY reported_at DESC, oil DESC NULLS LAST) AS latest_oil, "
+    "first(oil ORDER BY reported_at DESC, oil DESC NULLS LAST) - first(oil ORDER BY reported_at, oil NULLS FIRST) "
+    "AS oil_change, min(reported_at) AS first_reported_at, max(reported_at) AS latest_reported_at "
+    "FROM p WHERE production_date IS NOT NULL GROUP BY well_id, production_date HAVING count(*) > 1"
+)
+
 PREVIEW_ROWS_SQL = (
     "SELECT * FROM well_months WHERE days = 0 AND NOT isnan(days) "
     "ORDER BY well_id, production_date NULLS LAST, month_no NULLS LAST, reported_at LIMIT 5"
@@ -626,6 +635,7 @@ def oracle_queries() -> dict[str, str]:
         "clean_panel": CLEAN_PANEL_SQL,
         "ingest_monthly_export": INGEST_MONTHLY_EXPORT_SQL,
         "preview_rows": PREVIEW_ROWS_SQL,
+        "restatement_audit": RESTATEMENT_AUDIT_SQL,
         "cleaning_funnel": CLEANING_FUNNEL_SQL,
         "first_year_cohort": FIRST_YEAR_COHORT_SQL,
         "monthly_wide_table": MONTHLY_WIDE_TABLE_SQL,

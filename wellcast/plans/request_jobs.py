@@ -92,8 +92,7 @@ def explanation_context(spark: SparkSession, source_dir: str, run_id: str | None
     scored = score(ctx, reqs).where(F.col("status") == "predict")
     imps = model_jobs.read_importances(spark, source_dir).where(F.col("run_id") == ctx.run_id)
     top3 = [r["feature"] for r in runs.top_features(imps, 3).orderBy("rank").collect()]
-    cohort = features.first_year_cohort(tables.read_panel(spark, source_dir))
-    bench = cohort_stats.cohort_benchmarks(cohort).collect()[0]
+    bench = stored_benchmarks(spark, source_dir).collect()[0]
     fields = ["lateral_length", "total_proppant", "total_fluid", "perf_interval", "reservoir", "landing_zone",
               "oil_month_1", "oil_month_2", "oil_month_3"]
     supplied = F.to_json(F.struct(*[F.col(c) for c in fields]))
@@ -109,6 +108,15 @@ def explanation_context(spark: SparkSession, source_dir: str, run_id: str | None
     )
 
 
+def stored_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort benchmarks of these inputs, computed from the panel once and then reused."""
+    path = storage.table_path(spark, source_dir, "cohort_benchmarks")
+    if storage.path_exists(spark, path):
+        return spark.read.parquet(path)
+    cohort = features.first_year_cohort(tables.read_panel(spark, source_dir))
+    return storage.write_table(cohort_stats.cohort_benchmarks(cohort), path)
+
+
 def response_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.response_text(score_requests(spark, source_dir))
 
