@@ -6,6 +6,7 @@ import datetime as dt
 
 from wellcast.schema import PANEL_COLUMNS, PANEL_SCHEMA
 
+# An invented well-month row; the tests vary single fields of it.
 BASE = {
     "well_id": "W1",
     "production_date": dt.date(2015, 1, 1),

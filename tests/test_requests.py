@@ -122,6 +122,7 @@ def test_request_vector_codes_and_defaults(spark, parsed):
 
 def test_extractor_reads_documented_phrasings(spark):
     t = dt.datetime(2025, 1, 1)
+    # Invented request messages in the documented phrasings.
     msgs = {
         1: "Planning a 8,550 ft lateral in the Sage Creek Lime with 4.1 MM lbs of proppant, 72,500 BBL fluid and "
            "8,122 ft perforated, landing in Three Ravens. First three months came in at 3,721, 3,810 and 2,959 BBL.",

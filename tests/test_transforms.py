@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wellcast.operators import transforms
 from wellcast.schema import NUMERIC_FEATURES, WELL_FEATURE_COLUMNS
 
+# Three invented per-well rows with gaps in different columns.
 ROWS = [
     dict(well_id="A", oil_month_1=5000.0, oil_month_2=4800.0, oil_month_3=4600.0, cum_oil_3mo=14400.0,
          cum_oil_6mo=27000.0, cum_oil_12mo=55000.0, peak_monthly_oil=5000.0, decline_rate_m1_to_m6=0.24,

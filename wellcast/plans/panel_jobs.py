@@ -25,6 +25,11 @@ def ingest_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.write_table(typed, storage.table_path(spark, source_dir, "panel"))
 
 
+def ingest_monthly_csv(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+    """Read a headed monthly CSV export with an explicit schema and write it as the typed panel."""
+    return storage.write_table(tables.read_monthly_csv(spark, csv_path), output_path)
+
+
 def clean_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pipeline's cleaned panel, written as a table, with the rows removed at each rule.
 
@@ -82,6 +87,7 @@ def cohort_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 __all__ = [
     "ingest_monthly_export",
+    "ingest_monthly_csv",
     "clean_panel_table",
     "cleaning_funnel",
     "monthly_wide_table",
