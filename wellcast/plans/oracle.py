@@ -629,6 +629,47 @@ TRIM_TARGET_QUANTILE_SQL = (
 )
 
 
+# --- streams: their final results equal the batch definitions -------------------
+
+STREAM_CLEAN_PANEL_SQL = CLEAN_PANEL_SQL
+
+STREAM_FIRST_YEAR_TARGET_SQL = f"WITH {PANEL_CTE}, {COHORT_CTE} SELECT well_id, cum_oil_12mo FROM cohort"
+
+STREAM_PANEL_AUDIT_SQL = (
+    f"WITH {PANEL_CTE} SELECT production_date AS month, count(*) AS n_rows, "
+    "count(*) FILTER (WHERE oil < 0) AS negative_oil, count(*) FILTER (WHERE gas < 0) AS negative_gas, "
+    "count(*) FILTER (WHERE water < 0) AS negative_water, count(*) FILTER (WHERE boe < 0) AS negative_boe, "
+    "count(*) FILTER (WHERE days IS NULL OR days <= 0) AS invalid_days FROM p GROUP BY production_date"
+)
+
+# --- a new batch prepared with the state fitted on an earlier one -------------
+
+_FIT_CTE = (
+    "fitb AS (SELECT * FROM feat WHERE vintage_year < 2018), newb AS (SELECT * FROM feat WHERE vintage_year >= 2018), "
+    "fmed AS (SELECT " + ", ".join(f"median(CAST({c} AS DOUBLE)) AS med_{c}" for c in _IMPUTED) + " FROM fitb), "
+    "nmed AS (SELECT " + ", ".join(f"median(CAST({c} AS DOUBLE)) AS med_{c}" for c in _IMPUTED) + " FROM newb), "
+    "fimp AS (SELECT " + ", ".join(f"coalesce(CAST({c} AS DOUBLE), med_{c}) AS {c}" for c in _IMPUTED) + ", "
+    + ", ".join(f"{_norm(f'coalesce({c}, ' + chr(39) + 'UNKNOWN' + chr(39) + ')')} AS {c}" for c in _CATS)
+    + " FROM fitb, fmed), "
+    "vocab AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS col, label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS code "
+        f"FROM (SELECT DISTINCT {c} AS label FROM fimp)" for c in _CATS) + "), "
+    "mom AS (SELECT " + ", ".join(f"avg({c}) AS mean_{c}, stddev_pop({c}) AS sd_{c}" for c in _NUMERIC)
+    + " FROM fimp), "
+    "imp0 AS (SELECT well_id, operator, "
+    + ", ".join(f"coalesce(CAST({c} AS DOUBLE), med_{c}) AS {c}" for c in _IMPUTED) + ", "
+    + ", ".join(f"{_norm(f'coalesce({c}, ' + chr(39) + 'UNKNOWN' + chr(39) + ')')} AS {c}" for c in _CATS)
+    + " FROM newb, nmed), "
+    "imp AS (SELECT * REPLACE ("
+    + ", ".join(
+        f"CASE WHEN {c} IN (SELECT label FROM vocab WHERE col = '{c}') THEN {c} ELSE 'UNKNOWN' END AS {c}"
+        for c in _CATS)
+    + ") FROM imp0)"
+)
+
+APPLY_ML_READY_TABLE_SQL = f"WITH {PANEL_CTE}, {FEATURES_CTE}, {_FIT_CTE} {_ML_SELECT}"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for the queries that have one."""
     return {
@@ -678,4 +719,8 @@ def oracle_queries() -> dict[str, str]:
         "transform_state": TRANSFORM_STATE_SQL,
         "build_ml_ready_table": BUILD_ML_READY_TABLE_SQL,
         "trim_target_quantile": TRIM_TARGET_QUANTILE_SQL,
+        "stream_clean_panel": STREAM_CLEAN_PANEL_SQL,
+        "stream_first_year_target": STREAM_FIRST_YEAR_TARGET_SQL,
+        "stream_panel_audit": STREAM_PANEL_AUDIT_SQL,
+        "apply_ml_ready_table": APPLY_ML_READY_TABLE_SQL,
     }
