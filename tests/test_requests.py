@@ -140,3 +140,20 @@ def test_extractor_reads_documented_phrasings(spark):
     assert out[2]["total_proppant"] == pytest.approx(8.6e6) and out[2]["reservoir"] == "MIDDLE KESTREL"
     assert out[3]["greeting"] and not out[3]["off_topic"]
     assert out[4]["off_topic"] and not out[4]["greeting"]
+
+
+def test_caller_extractor_fills_replies(spark):
+    import json
+
+    t = dt.datetime(2025, 1, 1)
+    # Invented messages; the extractor below stands in for a caller's model.
+    reqs = spark.createDataFrame([(1, t, "s", "9000 ft lateral, 8 MM lbs, Three Forks", None),
+                                  (2, t, "s", "hello", None)], REQUEST_SCHEMA)
+
+    def extractor(messages):
+        return messages.map(lambda m: json.dumps({"greeting": True}) if m == "hello" else json.dumps(
+            {"DI Lateral Length": 9000, "Total Proppant": 8e6, "Reservoir": "THREE FORKS"}))
+
+    routed = {r["request_id"]: r["status"] for r in rq.route(rq.parse_replies(
+        rq.replies_from_extractor(reqs, extractor))).collect()}
+    assert routed == {1: "predict", 2: "greeting"}

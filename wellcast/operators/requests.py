@@ -309,3 +309,23 @@ def extract_fields(requests: DataFrame, reservoirs: list[str]) -> DataFrame:
         (greet & ~any_field).alias("greeting"),
         (~greet & ~any_field).alias("off_topic"),
     )
+
+
+def replies_from_extractor(requests: DataFrame, extractor) -> DataFrame:
+    """Fill ``reply`` by a caller's batch extractor, run inside the tasks on Arrow batches.
+
+    ``extractor`` takes a pandas Series of messages and returns a Series of
+    reply strings (JSON objects as the advisor expects, or anything else,
+    which then routes as a parse error).  Spark partitions the requests; the
+    extractor sees one batch at a time.
+    """
+    out_schema = requests.schema
+
+    def run(batches):
+        for pdf in batches:
+            replies = extractor(pdf["message"].fillna(""))
+            pdf = pdf.copy()
+            pdf["reply"] = list(replies)
+            yield pdf
+
+    return requests.mapInPandas(run, out_schema)
