@@ -86,7 +86,7 @@ def train_test_split(spark: SparkSession, source_dir: str, test_size: float = TE
 def shared_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """The split every run of this input uses, computed once and stored."""
     path = _path(spark, source_dir, "split")
-    if storage.path_exists(spark, path):
+    if storage.table_complete(spark, path):
         return spark.read.parquet(path)
     return storage.write_table(train_test_split(spark, source_dir), path)
 
@@ -244,7 +244,7 @@ def tag_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_model(spark: SparkSession, source_dir: str, run_id: str) -> PipelineModel:
     path = f"{model_dir(spark, source_dir, run_id)}/model"
-    if not storage.path_exists(spark, path):
+    if not storage.table_complete(spark, f"{path}/metadata"):
         raise runs.RunNotFoundError(f"no stored model for run {run_id!r}")
     return PipelineModel.load(path)
 
@@ -259,7 +259,7 @@ def default_model_run(spark: SparkSession, source_dir: str, model_name: str = DE
             .orderBy(F.col("start_time").desc(), F.col("run_id"))
             .select("run_id").limit(1).collect()
         )
-        if rows and storage.path_exists(spark, f"{model_dir(spark, source_dir, rows[0][0])}/model"):
+        if rows and storage.table_complete(spark, f"{model_dir(spark, source_dir, rows[0][0])}/model/metadata"):
             return rows[0][0]
     result = train_one_run(spark, source_dir, CONFIGS_BY_NAME[model_name])
     return result.first()["run_id"]

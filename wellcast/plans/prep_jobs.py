@@ -76,7 +76,7 @@ def save_state_views(spark: SparkSession, source_dir: str, state_table: DataFram
 def ml_ready_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored model-ready table, built first when absent."""
     path = ml_ready_path(spark, source_dir)
-    if storage.path_exists(spark, path) and storage.path_exists(spark, state_path(spark, source_dir)):
+    if storage.table_complete(spark, path) and storage.table_complete(spark, state_path(spark, source_dir)):
         return spark.read.parquet(path)
     return build_ml_ready_table(spark, source_dir)
 

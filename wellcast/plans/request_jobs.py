@@ -111,7 +111,7 @@ def explanation_context(spark: SparkSession, source_dir: str, run_id: str | None
 def stored_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort benchmarks of these inputs, computed from the panel once and then reused."""
     path = storage.table_path(spark, source_dir, "cohort_benchmarks")
-    if storage.path_exists(spark, path):
+    if storage.table_complete(spark, path):
         return spark.read.parquet(path)
     cohort = features.first_year_cohort(tables.read_panel(spark, source_dir))
     return storage.write_table(cohort_stats.cohort_benchmarks(cohort), path)

@@ -95,6 +95,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """True when a table at ``path`` was fully committed (its job wrote the success marker)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
