@@ -84,3 +84,15 @@ def test_rule_profile_matches_the_funnel(spark, sf001):
     funnel = {r["step"]: r["rows_removed"] for r in cleaning.cleaning_funnel(panel).collect()}
     assert profile.removed_per_rule() == [funnel[s] for s in range(1, 5)]
     assert profile.rule() == cleaning.negative_rule_for(cleaning.type_rule(panel))
+
+
+def test_value_counts_options(spark):
+    from wellcast.operators import profiling
+    p = panel(spark, [row(reservoir="A"), row(reservoir="A"), row(reservoir="b"), row(reservoir=None),
+                      row(reservoir=None), row(reservoir=None)])
+    default = [(r["rank"], r["value"], r["n"]) for r in profiling.value_counts(p, "reservoir").collect()]
+    assert default == [(1, "A", 2), (2, "b", 1)]
+    with_null = [(r["value"], r["n"]) for r in profiling.value_counts(p, "reservoir", None, True).collect()]
+    assert with_null == [(None, 3), ("A", 2), ("b", 1)]
+    top1 = profiling.value_counts(p, "reservoir", 1).collect()
+    assert [(r["value"], r["n"]) for r in top1] == [("A", 2)]

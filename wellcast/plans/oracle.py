@@ -670,6 +670,41 @@ _FIT_CTE = (
 APPLY_ML_READY_TABLE_SQL = f"WITH {PANEL_CTE}, {FEATURES_CTE}, {_FIT_CTE} {_ML_SELECT}"
 
 
+# --- normal Q-Q points -------------------------------------------------------------
+
+
+def _poly_sql(coefs: list[float], x: str) -> str:
+    acc = repr(coefs[-1])
+    for c in reversed(coefs[:-1]):
+        acc = f"({acc}) * ({x}) + {c!r}"
+    return acc
+
+
+def _inv_normal_sql(p: str) -> str:
+    from wellcast.functions.stats import _A, _B, _C, _D, _E, _F
+
+    q = f"(({p}) - 0.5)"
+    rc = f"(0.180625 - {q} * {q})"
+    rt = f"sqrt(-ln(CASE WHEN {q} < 0 THEN ({p}) ELSE 1 - ({p}) END))"
+    near = f"({_poly_sql(_C, rt + ' - 1.6')}) / ({_poly_sql(_D, rt + ' - 1.6')})"
+    far = f"({_poly_sql(_E, rt + ' - 5.0')}) / ({_poly_sql(_F, rt + ' - 5.0')})"
+    tail = f"(CASE WHEN {rt} <= 5.0 THEN {near} ELSE {far} END)"
+    return (f"CASE WHEN abs({q}) <= 0.425 THEN {q} * ({_poly_sql(_A, rc)}) / ({_poly_sql(_B, rc)}) "
+            f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END")
+
+
+QQ_NORMAL_SQL = (
+    f"{_C}, y AS (SELECT well_id, ln(1 + cum_oil_12mo) AS ordered FROM cohort WHERE cum_oil_12mo IS NOT NULL), "
+    "r AS (SELECT row_number() OVER (ORDER BY ordered, well_id) AS i, count(*) OVER () AS n, ordered FROM y), "
+    "m AS (SELECT i, ordered, CASE WHEN i = n THEN power(0.5, 1.0 / n) WHEN i = 1 THEN 1 - power(0.5, 1.0 / n) "
+    "ELSE (i - 0.3175) / (n + 0.365) END AS pos FROM r), "
+    f"t AS (SELECT i, ordered, {_inv_normal_sql('pos')} AS theoretical FROM m), "
+    "fit AS (SELECT regr_slope(ordered, theoretical) AS slope, regr_intercept(ordered, theoretical) AS intercept, "
+    "corr(ordered, theoretical) AS r FROM t) "
+    "SELECT i, theoretical, ordered, slope, intercept, r FROM t, fit"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for the queries that have one."""
     return {
@@ -723,4 +758,5 @@ def oracle_queries() -> dict[str, str]:
         "stream_first_year_target": STREAM_FIRST_YEAR_TARGET_SQL,
         "stream_panel_audit": STREAM_PANEL_AUDIT_SQL,
         "apply_ml_ready_table": APPLY_ML_READY_TABLE_SQL,
+        "qq_normal": QQ_NORMAL_SQL,
     }
