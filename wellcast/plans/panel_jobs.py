@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellcast import storage
 from wellcast.operators import cleaning, features

@@ -16,7 +16,7 @@ from wellcast import storage
 from wellcast.functions.text import norm
 from wellcast.operators import cohort_stats, features, requests, runs, transforms
 from wellcast.plans import model_jobs
-from wellcast.schema import MODEL_FEATURES, TARGET
+from wellcast.schema import MODEL_FEATURES
 from wellcast.sources import tables
 
 SCORED_COLUMNS = ["request_id", "status", "missing", "prediction_bbl", "prediction_kbbl"]
@@ -134,5 +134,5 @@ def extract_request_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 __all__ = [
     "parse_request_json", "route_requests", "derive_early_features", "build_request_features",
-    "score_requests", "explanation_context", "response_text", "extract_request_fields", "TARGET",
+    "score_requests", "explanation_context", "response_text", "extract_request_fields", "stored_benchmarks",
 ]
