@@ -16,18 +16,20 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _windows(text: Column, window: int) -> Column:
-    """Hash and line numbers of each run of ``window`` lines, blank lines passed over."""
-    lines = F.transform(_lines(text), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
-    solid = F.transform(F.filter(lines, lambda x: x.line != ""),
-                        lambda x: F.struct(x.at, F.xxhash64(x.line).alias("hash")))
-    count = F.size(solid) - (window - 1)
-    return F.when(count > 0, F.transform(
-        F.slice(solid, 1, F.greatest(count, F.lit(0))),
-        lambda _, i: F.struct(
-            F.xxhash64(F.transform(F.slice(solid, i + 1, window), lambda x: x.hash)).alias("hash"),
-            F.transform(F.slice(solid, i + 1, window), lambda x: x.at).alias("lines")),
-    ))
+def _windows(docs: DataFrame, window: int) -> DataFrame:
+    """Hash, first and last line number of each run of ``window`` lines, blank lines passed over."""
+    hashed = F.transform(_lines(F.col("text")), lambda line, i: F.struct(
+        i.alias("at"), F.xxhash64(F.trim(line)).alias("hash")))
+    solid = docs.select("doc_id", F.filter(hashed, lambda x: x.hash != F.xxhash64(F.lit(""))).alias("solid"))
+    starts = F.sequence(F.lit(0), F.size("solid") - window)
+
+    def run(i: Column) -> Column:
+        lines = [F.get("solid", i + n) for n in range(window)]
+        return F.struct(F.xxhash64(*[x.hash for x in lines]).alias("hash"),
+                        lines[0].at.alias("first"), lines[-1].at.alias("last"))
+
+    return solid.where(F.size("solid") >= window).select(
+        "doc_id", F.explode(F.transform(starts, run)).alias("w")).select("doc_id", "w.*")
 
 
 def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -36,16 +38,15 @@ def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     Where a block repeats within one document and overlaps its own first
     occurrence, the lines of that first occurrence stay.
     """
-    found = docs.select("doc_id", F.explode(_windows(F.col("text"), window)).alias("w")).select(
-        "doc_id", "w.hash", "w.lines")
-    first = found.groupBy("hash").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "lines")).alias("first")).where("n > 1")
-    own = F.when(F.col("doc_id") == F.col("first.doc_id"), F.array_except("lines", "first.lines")).otherwise(
-        F.col("lines"))
+    found = _windows(docs, window)
+    origin = found.groupBy("hash").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("origin")).where("n > 1")
+    begin = F.when(F.col("doc_id") == F.col("origin.doc_id"), F.greatest(
+        "first", F.col("origin.last") + 1)).otherwise(F.col("first"))
     return (
-        found.join(first, "hash")
-        .where(F.struct("doc_id", "lines") > F.col("first"))
-        .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(own))).alias("lines"))
+        found.join(origin, "hash")
+        .where(F.struct("doc_id", "first", "last") > F.col("origin"))
+        .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(begin, "last")))).alias("lines"))
     )
 
 
@@ -59,13 +60,14 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     covered = repeated_lines(docs, window).select(
         F.col("doc_id").alias("_doc"), F.col("lines").alias("_repeats"))
-    lines = _lines(F.col("text"))
-    places = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.transform(F.array_except(places, F.col("_repeats")), lambda i: F.get(lines, i))
+    lines = F.col("_lines")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeats"))
+    kept = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
     return (
         docs.join(covered, docs["doc_id"] == covered["_doc"], "left")
+        .withColumn("_lines", _lines(F.col("text")))
         .withColumn("n_lines", F.when(F.coalesce("text", F.lit("")) == "", 0).otherwise(F.size(lines)))
         .withColumn("n_removed", F.coalesce(F.size("_repeats"), F.lit(0)))
-        .withColumn("text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .drop("_doc", "_repeats")
+        .withColumn("text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept))
+        .drop("_doc", "_repeats", "_lines")
     )
