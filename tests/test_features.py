@@ -16,13 +16,13 @@ def _wells(spark, rows):
 
 def test_reference_well_values(spark):
     w = _wells(spark, well_months("A", 15))["A"]
-    assert w["cum_oil_3mo"] == pytest.approx(13800)
-    assert w["cum_oil_6mo"] == pytest.approx(25800)
-    assert w["cum_oil_12mo"] == pytest.approx(44400)
-    assert w["peak_monthly_oil"] == pytest.approx(4800)
-    assert w["decline_rate_m1_to_m6"] == pytest.approx(0.208333, abs=1e-6)
-    assert w["avg_gor_12mo"] == pytest.approx(0.5)
-    assert w["oil_per_perf_ft_m1"] == pytest.approx(16)
+    assert w["cum_oil_3mo"] == pytest.approx(8400)
+    assert w["cum_oil_6mo"] == pytest.approx(14300)
+    assert w["cum_oil_12mo"] == pytest.approx(19700)
+    assert w["peak_monthly_oil"] == pytest.approx(3300)
+    assert w["decline_rate_m1_to_m6"] == pytest.approx(0.285714, abs=1e-6)
+    assert w["avg_gor_12mo"] == pytest.approx(3)
+    assert w["oil_per_perf_ft_m1"] == pytest.approx(5)
     assert w["vintage_year"] == 2015
 
 
@@ -33,7 +33,7 @@ def test_duplicate_month_resolves_by_earliest_report_then_value(spark):
     rows.append(row(well_id="A", month_no=2.0, oil=3.0, reported_at=dt.datetime(2015, 1, 1)))
     wide = features.monthly_wide(features.well_aggregate(cleaning.clean_panel(panel(spark, rows)))).collect()
     assert len(wide) == 1
-    assert wide[0]["oil_month_1"] == 4800.0
+    assert wide[0]["oil_month_1"] == 2100.0
     assert wide[0]["oil_month_2"] == 3.0
 
 
@@ -71,7 +71,7 @@ def test_cohort_counts_rows_and_repeats(spark):
     dup = well_months("DUP", 11) + [well_months("DUP", 11)[0]]
     cohort = {r["well_id"]: r for r in features.first_year_cohort(panel(spark, full + gappy + dup)).collect()}
     assert set(cohort) == {"FULL", "DUP"}
-    assert cohort["DUP"]["cum_oil_12mo"] == pytest.approx(sum(5000 - 200 * m for m in range(1, 12)) + 4800)
+    assert cohort["DUP"]["cum_oil_12mo"] == pytest.approx(21200)
     assert cohort["FULL"]["landing_zone"] == "KESTREL"
 
 

@@ -11,10 +11,10 @@ from wellcast.schema import REQUEST_SCHEMA
 
 # Invented extractor replies covering the documented cases.
 REPLIES = {
-    1: '{"DI Lateral Length": 10500, "Total Proppant": 12000000, "Total Fluid": 50000, '
-       '"Gross Perforated Interval": 9800, "Reservoir": "MIDDLE BAKKEN", "DI Landing Zone": "BAKKEN"}',
-    2: '{"DI Lateral Length": 9000, "Total Proppant": 8000000, "Reservoir": "THREE FORKS"}',
-    3: '{"DI Lateral Length": 9000, "Total Proppant": 8000000, "Reservoir": " middle bakken "}',
+    1: '{"DI Lateral Length": 7350, "Total Proppant": 5400000, "Total Fluid": 61000, '
+       '"Gross Perforated Interval": 6900, "Reservoir": "SAGE CREEK LIME", "DI Landing Zone": "THREE RAVENS"}',
+    2: '{"DI Lateral Length": 11200, "Total Proppant": 9100000, "Reservoir": "AMBER SAND"}',
+    3: '{"DI Lateral Length": 9000, "Total Proppant": 8000000, "Reservoir": " middle kestrel "}',
     4: '{"DI Lateral Length": 9000, "Total Proppant": 8000000, "Reservoir": "X", "rig": "Rig 7"}',
     5: '{"off_topic": true}',
     6: '{"greeting": true}',
@@ -30,6 +30,8 @@ REPLIES = {
     14: '{"off_topic": "no"}',
     15: '{"DI Lateral Length": true, "Total Proppant": 8000000, "Reservoir": 12, "oil_month_1": 100, '
         '"cum_oil_3mo": 999}',
+    16: '{"off_topic": [], "greeting": {}, "DI Lateral Length": 8000}',
+    17: '{"off_topic": [0]}',
 }
 
 
@@ -48,12 +50,12 @@ def test_one_row_per_request(parsed):
 def test_full_and_coerced_fields(parsed):
     r = parsed[1]
     assert (r["lateral_length"], r["total_proppant"], r["total_fluid"], r["perf_interval"]) == (
-        10500.0, 12e6, 50000.0, 9800.0)
-    assert (r["reservoir"], r["landing_zone"], r["status"], r["missing"]) == ("MIDDLE BAKKEN", "BAKKEN", "predict", [])
+        7350.0, 5.4e6, 61000.0, 6900.0)
+    assert (r["reservoir"], r["landing_zone"], r["status"], r["missing"]) == ("SAGE CREEK LIME", "THREE RAVENS", "predict", [])
 
 
 def test_categories_are_normalised(parsed):
-    assert parsed[3]["reservoir"] == "MIDDLE BAKKEN"
+    assert parsed[3]["reservoir"] == "MIDDLE KESTREL"
     assert parsed[4]["status"] == "predict"
 
 
@@ -64,7 +66,8 @@ def test_flags_and_parse_errors(parsed):
     assert parsed[9]["parse_error"]
     assert parsed[13]["parse_error"]
     assert parsed[10]["off_topic"] and not parsed[10]["greeting"] and parsed[10]["status"] == "clarify"
-    assert parsed[14]["off_topic"]
+    assert parsed[14]["off_topic"] and parsed[17]["off_topic"]
+    assert parsed[16]["status"] == "missing"  # empty lists and objects are false
 
 
 def test_missing_fields_in_order(parsed):
@@ -105,16 +108,16 @@ def _vocab(spark, labels):
 
 
 def test_request_vector_codes_and_defaults(spark, parsed):
-    vocab = _vocab(spark, {"reservoir": ["MIDDLE BAKKEN", "THREE FORKS", "UNKNOWN"],
-                           "landing_zone": ["BAKKEN", "THREE FORKS", "UNKNOWN"],
+    vocab = _vocab(spark, {"reservoir": ["AMBER SAND", "SAGE CREEK LIME", "UNKNOWN"],
+                           "landing_zone": ["THREE RAVENS", "UNKNOWN", "UPPER AMBER"],
                            "production_type": ["O&G", "OIL", "UNKNOWN"], "well_status": ["ACTIVE", "P & A"]})
     t = dt.datetime(2025, 1, 1)
     reqs = spark.createDataFrame([(k, t, "s", "m", REPLIES[k]) for k in (1, 4)], REQUEST_SCHEMA)
     ready = rq.derive_early(rq.route(rq.parse_replies(reqs)))
-    moments = {"lateral_length": (10000.0, 500.0)}
+    moments = {"lateral_length": (7000.0, 350.0)}
     out = {r["request_id"]: r for r in rq.request_features(ready, {}, moments, vocab).collect()}
-    assert out[1]["reservoir"] == 0 and out[1]["landing_zone"] == 0
-    assert out[4]["reservoir"] == 2 and out[4]["landing_zone"] == 2
+    assert out[1]["reservoir"] == 1 and out[1]["landing_zone"] == 0
+    assert out[4]["reservoir"] == 2 and out[4]["landing_zone"] == 1
     assert out[1]["production_type"] == 2 and out[1]["well_status"] == 0
     assert out[1]["lateral_length"] == pytest.approx(1.0)
     assert out[1]["vintage_year"] == 0.0 and out[1]["avg_gor_12mo"] == 0.0
@@ -132,7 +135,7 @@ def test_extractor_reads_documented_phrasings(spark):
     }
     reqs = spark.createDataFrame([(k, t, "s", m, None) for k, m in msgs.items()], REQUEST_SCHEMA)
     out = {r["request_id"]: r for r in rq.extract_fields(
-        reqs, ["SAGE CREEK LIME", "MIDDLE KESTREL", "THREE RAVENS"]).collect()}
+        reqs, ["SAGE CREEK LIME", "MIDDLE KESTREL", "THREE RAVENS", "UPPER (A", "C+"]).collect()}
     assert (out[1]["lateral_length"], out[1]["total_proppant"], out[1]["total_fluid"], out[1]["perf_interval"]) == (
         8550.0, 4.1e6, 72500.0, 8122.0)
     assert out[1]["reservoir"] == "SAGE CREEK LIME" and out[1]["landing_zone"] == "THREE RAVENS"
@@ -147,12 +150,12 @@ def test_caller_extractor_fills_replies(spark):
 
     t = dt.datetime(2025, 1, 1)
     # Invented messages; the extractor below stands in for a caller's model.
-    reqs = spark.createDataFrame([(1, t, "s", "9000 ft lateral, 8 MM lbs, Three Forks", None),
+    reqs = spark.createDataFrame([(1, t, "s", "9000 ft lateral, 8 MM lbs, Amber Sand", None),
                                   (2, t, "s", "hello", None)], REQUEST_SCHEMA)
 
     def extractor(messages):
         return messages.map(lambda m: json.dumps({"greeting": True}) if m == "hello" else json.dumps(
-            {"DI Lateral Length": 9000, "Total Proppant": 8e6, "Reservoir": "THREE FORKS"}))
+            {"DI Lateral Length": 9000, "Total Proppant": 8e6, "Reservoir": "AMBER SAND"}))
 
     routed = {r["request_id"]: r["status"] for r in rq.route(rq.parse_replies(
         rq.replies_from_extractor(reqs, extractor))).collect()}

@@ -92,3 +92,8 @@ def test_pearson_test_p_value(spark):
 def test_quantile_bins_fail_on_repeated_edges(spark):
     with pytest.raises(ValueError):
         cohort_stats.quantile_bins(_cohort(spark, [1.0, 2.0, 3.0])).collect()
+
+
+def test_no_outliers_in_an_empty_cohort(spark):
+    none = cohort_stats.iqr_outliers(spark.createDataFrame([], "well_id string, cum_oil_12mo double"))
+    assert none.collect() == [] and len(none.columns) == 7

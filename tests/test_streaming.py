@@ -88,3 +88,18 @@ def test_stream_scoring_equals_batch(spark, feed, scratch):
     batch = request_jobs.score_requests(spark, feed)
     assert_same_rows(streamed, batch.toPandas())
     assert streamed.select("request_id").distinct().count() == streamed.count()
+
+
+def test_late_requests_are_answered_once_in_the_default_folder(spark, feed, scratch):
+    src = os.path.join(scratch, "feed-requests")
+    files = _split_table(os.path.join(feed, "advisor_requests.parquet", "part-002.parquet"),
+                         os.path.join(src, "advisor_requests.parquet"), 1, 5)
+    os.symlink(os.path.join(feed, "well_months.parquet"), os.path.join(src, "well_months.parquet"))
+    first = request_stream.stream_score_requests(spark, src).count()
+    # Older requests and a second delivery of the first file arrive after the newest ones.
+    old = pq.read_table(os.path.join(feed, "advisor_requests.parquet", "part-000.parquet"))
+    for name, table in (("part-old", old), ("part-again", pq.read_table(files[0]))):
+        pq.write_table(table, os.path.join(src, "advisor_requests.parquet", f"{name}.parquet"))
+    answers = request_stream.stream_score_requests(spark, src)
+    asked = tables.read_requests(spark, src).select("request_id").distinct().count()
+    assert answers.count() == answers.select("request_id").distinct().count() == asked > first

@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from wellcast.operators import transforms
 from wellcast.schema import NUMERIC_FEATURES, WELL_FEATURE_COLUMNS
 
-# Three invented per-well rows with gaps in different columns.
-ROWS = [
-    dict(well_id="A", oil_month_1=5000.0, oil_month_2=4800.0, oil_month_3=4600.0, cum_oil_3mo=14400.0,
-         cum_oil_6mo=27000.0, cum_oil_12mo=55000.0, peak_monthly_oil=5000.0, decline_rate_m1_to_m6=0.24,
-         avg_gor_12mo=500.0, oil_per_perf_ft_m1=16.7, total_proppant=8e6, total_fluid=50000.0,
-         perf_interval=9500.0, lateral_length=9800.0, reservoir="MIDDLE BAKKEN", landing_zone="BAKKEN",
-         production_type="OIL", well_status="ACTIVE", operator="X", vintage_year=2015),
-    dict(well_id="B", oil_month_1=None, oil_month_2=3900.0, oil_month_3=3700.0, cum_oil_3mo=None,
-         cum_oil_6mo=22000.0, cum_oil_12mo=44000.0, peak_monthly_oil=3900.0, decline_rate_m1_to_m6=0.23,
-         avg_gor_12mo=480.0, oil_per_perf_ft_m1=None, total_proppant=7e6, total_fluid=None,
-         perf_interval=9200.0, lateral_length=9500.0, reservoir="UNKNOWN", landing_zone="BAKKEN",
-         production_type="OIL", well_status="ACTIVE", operator="X", vintage_year=2018),
-    dict(well_id="C", oil_month_1=4200.0, oil_month_2=None, oil_month_3=4000.0, cum_oil_3mo=12200.0,
-         cum_oil_6mo=None, cum_oil_12mo=50000.0, peak_monthly_oil=4200.0, decline_rate_m1_to_m6=0.24,
-         avg_gor_12mo=None, oil_per_perf_ft_m1=14.0, total_proppant=None, total_fluid=48000.0,
-         perf_interval=9800.0, lateral_length=10100.0, reservoir="THREE FORKS", landing_zone=None,
-         production_type="O&G", well_status="P & A", operator="X", vintage_year=2020),
-]
+# Four made-up wells.  Columns that a test checks are written out; the others count up by well.
+GIVEN = {
+    "oil_month_1": [310.0, None, 450.0, 380.0],
+    "cum_oil_6mo": [1500.0, 2100.0, None, None],
+    "cum_oil_12mo": [3100.0, 4150.0, 2900.0, 5200.0],
+    "total_proppant": [2.2e6, None, 3.4e6, 5e6],
+    "reservoir": ["SLATE HILL", "UNKNOWN", "AMBER SAND", "SLATE HILL"],
+    "landing_zone": ["UPPER AMBER", None, "UPPER AMBER", "SLATE"],
+    "production_type": ["OIL", "O&G", "OIL", "OIL"],
+    "well_status": ["INACTIVE", "ACTIVE", "ACTIVE", "TA"],
+    "well_id": ["N1", "N2", "N3", "N4"],
+    "operator": ["Q"] * 4,
+    "vintage_year": [2009, 2013, 2013, 2021],
+}
+IDS = GIVEN["well_id"]
+ROWS = [{c: GIVEN[c][i] if c in GIVEN else float(n + i * i) for n, c in enumerate(WELL_FEATURE_COLUMNS)}
+        for i in range(4)]
 DDL = ", ".join(
     f"{c} {'string' if c in ('well_id', 'reservoir', 'landing_zone', 'production_type', 'well_status', 'operator') else ('int' if c == 'vintage_year' else 'double')}"
     for c in WELL_FEATURE_COLUMNS
@@ -38,15 +37,15 @@ def _wells(spark, rows=ROWS):
 
 def test_medians_and_codes(spark):
     state = transforms.fit_state(_wells(spark))
-    assert state.medians["oil_month_1"] == 4600.0
-    assert state.medians["cum_oil_6mo"] == 24500.0
-    assert state.medians["total_proppant"] == 7.5e6
+    assert state.medians["oil_month_1"] == 380.0
+    assert state.medians["cum_oil_6mo"] == 1800.0
+    assert state.medians["total_proppant"] == 3.4e6
     out = {r["well_id"]: r for r in transforms.transform(_wells(spark), state).collect()}
-    assert [out[w]["reservoir"] for w in "ABC"] == [0, 2, 1]
-    assert [out[w]["landing_zone"] for w in "ABC"] == [0, 0, 1]
-    assert [out[w]["production_type"] for w in "ABC"] == [1, 1, 0]
-    assert [out[w]["well_status"] for w in "ABC"] == [0, 0, 1]
-    assert [out[w]["cum_oil_12mo"] for w in "ABC"] == [55000.0, 44000.0, 50000.0]
+    assert [out[w]["reservoir"] for w in IDS] == [1, 2, 0, 1]
+    assert [out[w]["landing_zone"] for w in IDS] == [2, 1, 2, 0]
+    assert [out[w]["production_type"] for w in IDS] == [1, 0, 1, 1]
+    assert [out[w]["well_status"] for w in IDS] == [1, 0, 0, 2]
+    assert [out[w]["cum_oil_12mo"] for w in IDS] == GIVEN["cum_oil_12mo"]
 
 
 def test_scaled_features_have_mean_zero_and_population_sd_one(spark):
@@ -59,27 +58,27 @@ def test_scaled_features_have_mean_zero_and_population_sd_one(spark):
 
 
 def test_constant_column_scales_to_zero(spark):
-    rows = [dict(r, perf_interval=9000.0) for r in ROWS]
+    rows = [dict(r, perf_interval=6.5) for r in ROWS]
     state = transforms.fit_state(_wells(spark, rows))
     vals = [r[0] for r in transforms.transform(_wells(spark, rows), state).select("perf_interval").collect()]
-    assert vals == [0.0, 0.0, 0.0]
+    assert vals == [0.0] * 4
 
 
-def test_median_fill_of_four_values(spark):
-    df = spark.createDataFrame([(100.0,), (200.0,), (None,), (400.0,)], "total_proppant double")
-    assert transforms.compute_medians(df, ["total_proppant"])["total_proppant"] == 200.0
+def test_median_of_an_even_count(spark):
+    df = spark.createDataFrame([(7.0,), (None,), (3.0,), (12.0,), (4.0,)], "total_proppant double")
+    assert transforms.compute_medians(df, ["total_proppant"])["total_proppant"] == 5.5
 
 
 def test_unseen_label_takes_unknown_code(spark):
     state = transforms.fit_state(_wells(spark))
-    new = _wells(spark, [dict(ROWS[0], well_id="N", reservoir="BRAND NEW")])
+    new = _wells(spark, [dict(ROWS[0], well_id="N9", reservoir="LATE FIND")])
     assert transforms.transform(new, state).collect()[0]["reservoir"] == 2
 
 
 def test_unseen_label_without_unknown_raises(spark):
-    rows = [dict(r, reservoir="MIDDLE BAKKEN") for r in ROWS]
+    rows = [dict(r, reservoir="SLATE HILL") for r in ROWS]
     state = transforms.fit_state(_wells(spark, rows))
-    new = _wells(spark, [dict(ROWS[0], well_id="N", reservoir="BRAND NEW")])
+    new = _wells(spark, [dict(ROWS[0], well_id="N9", reservoir="LATE FIND")])
     with pytest.raises(transforms.UnseenLabelError, match="reservoir"):
         transforms.transform(new, state).collect()
 
@@ -98,4 +97,4 @@ def test_zero_target_is_dropped_after_fitting(spark):
     rows = ROWS + [dict(ROWS[0], well_id="Z", cum_oil_12mo=0.0)]
     state = transforms.fit_state(_wells(spark, rows))
     ids = {r["well_id"] for r in transforms.transform(_wells(spark, rows), state).collect()}
-    assert ids == {"A", "B", "C"}
+    assert ids == set(IDS)

@@ -254,11 +254,10 @@ def iqr_outliers(cohort: DataFrame, value: str = TARGET) -> DataFrame:
     wells = cohort.where(F.col(value).isNotNull())
     q = exact_quantiles(wells, value, {"q1": 0.25, "q3": 0.75}).collect()
     n_cohort = cohort.count()
-    schema_cols = [
-        F.col("well_id"), F.col(value), F.lit(None).cast("string").alias("side"),
-    ]
-    if not q:
-        return wells.select(*schema_cols).limit(0)
+    if not q or q[0]["q1"] is None:
+        return wells.limit(0).select("well_id", value, *[F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("side", "string"), ("lower_fence", "double"), ("upper_fence", "double"), ("n_outliers", "long"),
+            ("outlier_pct", "double"))])
     q1, q3 = q[0]["q1"], q[0]["q3"]
     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     v = F.col(value)

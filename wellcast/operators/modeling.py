@@ -71,6 +71,10 @@ CONFIGS_BY_NAME = {c.name: c for c in SWEEP_CONFIGS}
 # Penalties of boosted trees that MLlib's GBT has no counterpart for.
 UNAPPLIED_PARAMS = ("reg_alpha", "reg_lambda")
 MAX_BINS = 64
+WELLS_PER_PARTITION = 50_000
+# Memory for split statistics in a task.  It decides how many nodes are grown together and so the fitted
+# trees: a parameter of the model, not of the machine.
+TREE_MEMORY_MB = 64
 
 
 def _subset_strategy(value) -> str:
@@ -81,36 +85,22 @@ def _subset_strategy(value) -> str:
     return str(float(value))
 
 
-def _bytes(size: str) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    size = size.strip().lower().rstrip("b")
-    if size and size[-1] in units:
-        return int(float(size[:-1]) * units[size[-1]])
-    return int(size)
+def training_partitions(wells: int) -> int:
+    """Partitions of a training set, from its size alone."""
+    return max(4, -(-wells // WELLS_PER_PARTITION))
 
 
-def tree_memory_mb(spark) -> int:
-    """Per-task memory for MLlib's split statistics, so that all task slots fit in the heap.
+def placed(data: DataFrame, wells: int) -> DataFrame:
+    """``data`` with every row in a place that only its ``well_id`` and the number of wells decide.
 
-    MLlib allocates ``maxMemoryInMB`` in every training task; with many task
-    slots per JVM the default of 256 MB can exceed the heap.  The budget is a
-    quarter of the unified memory share divided by the task slots, between 16
-    and 256 MB.
+    MLlib samples rows by partition and position, so a fixed seed repeats a fit
+    only where both are the same again, on any number of cores.
     """
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    if sc.master.startswith("local"):
-        heap = int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory())
-        slots = max(1, sc.defaultParallelism)
-    else:
-        heap = _bytes(conf.get("spark.executor.memory", "1g"))
-        slots = max(1, int(conf.get("spark.executor.cores", "1")) // max(1, int(conf.get("spark.task.cpus", "1"))))
-    budget = heap * 0.6 / slots / 4 / (1 << 20)
-    return int(max(16, min(256, budget)))
+    return data.repartition(training_partitions(wells), "well_id").sortWithinPartitions("well_id")
 
 
 def build_regressor(config: ModelConfig, features_col: str = "features", label_col: str = "label",
-                    memory_mb: int = 256):
+                    memory_mb: int = TREE_MEMORY_MB):
     algo = config.normalized_algorithm()
     p = config.params
     seed = int(p.get("random_state", 42))
@@ -145,7 +135,7 @@ def training_frame(prepared: DataFrame, features: list[str] = MODEL_FEATURES) ->
     )
 
 
-def build_pipeline(config: ModelConfig, features: list[str] = MODEL_FEATURES, memory_mb: int = 256) -> Pipeline:
+def build_pipeline(config: ModelConfig, features: list[str] = MODEL_FEATURES, memory_mb: int = TREE_MEMORY_MB) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, build_regressor(config, memory_mb=memory_mb)])
 

@@ -10,6 +10,8 @@ are scored independently of each other.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def truthy(x: Column) -> Column:
         .when(t == "BOOLEAN", F.coalesce(F.try_variant_get(x, "$", "boolean"), F.lit(False)))
         .when(_is_number_type(t), F.coalesce(F.try_variant_get(x, "$", "double") != 0, F.lit(False)))
         .when(t == "STRING", F.coalesce(F.length(F.try_variant_get(x, "$", "string")) > 0, F.lit(False)))
-        .when(t.startswith("ARRAY") | t.startswith("OBJECT"), F.lit(True))
+        .when(t.startswith("ARRAY") | t.startswith("OBJECT"), ~F.to_json(x).isin("[]", "{}"))
         .otherwise(F.lit(False))
     )
 
@@ -222,12 +224,12 @@ def request_features(
 # ---------------------------------------------------------------------------
 
 GREETING_TEXT = (
-    "Hello! I am the production advisor. Describe a horizontal well's completion "
-    "(lateral length, proppant, reservoir) and I will predict its first-year oil."
+    "Welcome. Send the design of a planned well, and this service returns the oil "
+    "it should make in its first twelve months."
 )
 CLARIFY_TEXT = (
-    "This advisor predicts first-year oil production of a well. Please describe the completion, "
-    "for example: 9,500 ft lateral, 10 million lbs of proppant, Middle Kestrel."
+    "No well design was found in that message. State how long the lateral is, how much "
+    "proppant goes in and which formation the well drains."
 )
 
 
@@ -243,7 +245,7 @@ def response_text(scored: DataFrame) -> DataFrame:
         F.when(F.col("status") == "greeting", F.lit(GREETING_TEXT))
         .when(F.col("status") == "clarify", F.lit(CLARIFY_TEXT))
         .when(F.col("status") == "missing", F.concat(
-            F.lit("To make a prediction I still need: "), missing, F.lit(". Could you provide those?")))
+            F.lit("The forecast is waiting for: "), missing, F.lit(".")))
         .otherwise(predicted)
     )
     return scored.select("request_id", "status", text.alias("response"))
@@ -284,8 +286,8 @@ def extract_fields(requests: DataFrame, reservoirs: list[str]) -> DataFrame:
     body = F.regexp_replace(msg, r"(?i)landing in (?:the )?[A-Za-z][A-Za-z ]*", " ")
     names = sorted({r for r in reservoirs if r}, key=lambda s: (-len(s), s))
     if names:
-        alternation = "|".join(n.replace("\\", "\\\\").replace(".", "\\.") for n in names)
-        res_txt = F.regexp_extract(F.upper(body), rf"\b({alternation})\b", 1)
+        alternation = "|".join(re.escape(n) for n in names)
+        res_txt = F.regexp_extract(F.upper(body), rf"(?<!\w)({alternation})(?!\w)", 1)
         reservoir = F.when(res_txt != "", res_txt)
     else:
         reservoir = F.lit(None).cast("string")

@@ -31,7 +31,6 @@ DEFAULT_MODEL = "random_forest_baseline"
 TEST_SIZE = 0.2
 SEED = 42
 TRIM_P = 0.99
-WELLS_PER_PARTITION = 50_000
 
 
 def _path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -96,12 +95,7 @@ def training_data(spark: SparkSession, source_dir: str) -> DataFrame:
     trimmed = modeling.trim_target_quantile(prepared, TRIM_P).drop("cap")
     trimmed = storage.reliable_checkpoint(trimmed)
     data = modeling.training_frame(trimmed).join(shared_split(spark, source_dir), "well_id")
-    # At least one partition per task slot, and about 50k wells per partition beyond that.
-    slots = max(1, spark.sparkContext.defaultParallelism)
-    parts = max(slots, -(-trimmed.count() // WELLS_PER_PARTITION))
-    # Fixed row placement, so a rerun with the same seed samples the same rows.
-    ordered = data.repartitionByRange(parts, "well_id").sortWithinPartitions("well_id")
-    return storage.reliable_checkpoint(ordered)
+    return storage.reliable_checkpoint(modeling.placed(data, trimmed.count()))
 
 
 # --- one run ---------------------------------------------------------------
@@ -138,7 +132,7 @@ def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data:
     train = data.where(F.col("split") == "train")
     start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     t0 = time.perf_counter()
-    model = modeling.build_pipeline(config, memory_mb=modeling.tree_memory_mb(spark)).fit(train)
+    model = modeling.build_pipeline(config, memory_mb=modeling.TREE_MEMORY_MB).fit(train)
     fit_seconds = time.perf_counter() - t0
     scored = modeling.predict_barrels(model, data).join(data.select("well_id", "split"), "well_id")
     metrics_rows = modeling.regression_metrics(
@@ -167,6 +161,7 @@ def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data:
         "test_size": TEST_SIZE, "random_state": SEED, "log_transform": True, "outlier_cap_pct": TRIM_P,
         "n_train": n_split.get("train", 0), "n_test": n_split.get("test", 0),
         "n_features": len(MODEL_FEATURES), "algorithm": algo,
+        "features": ",".join(names), "tree_memory_mb": modeling.TREE_MEMORY_MB,
     }
     params = dict(config.params)
     params.update(fixed)
@@ -176,7 +171,8 @@ def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data:
                 params[f"{k}_applied"] = False
     record = (
         run_id, experiment, "FINISHED", start, end, config.name, algo,
-        _kv(params), metric_items, _kv({"model_name": config.name, "algorithm": algo}),
+        _kv(params), metric_items, _kv({"model_name": config.name, "algorithm": algo,
+             "data_version": storage.source_fingerprint(spark, source_dir, ["well_months"])}),
     )
     _write_entry(spark.createDataFrame([record], RUN_SCHEMA), runs_path(spark, source_dir), run_id)
     return run_id, metrics_rows
@@ -202,7 +198,7 @@ def train_one_run(spark: SparkSession, source_dir: str, config: ModelConfig | No
 
 
 def model_sweep(spark: SparkSession, source_dir: str, configs: list[ModelConfig] | None = None,
-                parallelism: int = 3) -> DataFrame:
+                parallelism: int = 6) -> DataFrame:
     """Train every configuration on one shared split and report the best by test R squared."""
     configs = configs or SWEEP_CONFIGS
     for c in configs:

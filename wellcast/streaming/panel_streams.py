@@ -16,6 +16,8 @@ micro-batch writes its output under a folder named by its batch id
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,9 @@ def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema, m
 
 
 def stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
-    return storage.table_path(spark, source_dir, f"streams/{job}")
+    """Where a job keeps its progress and output: one place for each source path, whatever files arrive there."""
+    source = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{storage.tables_root(spark)}/streams/{source}/{job}"
 
 
 def _run(query_builder, checkpoint: str, trigger: dict | None):
