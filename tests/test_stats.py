@@ -9,7 +9,8 @@ import pytest
 
 from tests.helpers import panel, well_months
 from wellcast.functions.stats import normal_quantile, regularized_beta, student_t_two_sided
-from wellcast.operators import cohort_stats
+from wellcast.functions.text import company_name
+from wellcast.operators import cohort_stats, features
 
 
 def test_normal_quantile_matches_python(spark):
@@ -97,3 +98,13 @@ def test_quantile_bins_fail_on_repeated_edges(spark):
 def test_no_outliers_in_an_empty_cohort(spark):
     none = cohort_stats.iqr_outliers(spark.createDataFrame([], "well_id string, cum_oil_12mo double"))
     assert none.collect() == [] and len(none.columns) == 7
+
+
+def test_operator_ranking_ignores_spelling(spark):
+    # Invented company names in three spellings of one and one of another.
+    names = {"W1": "Acme Oil, LLC ", "W2": "ACME OIL  LLC", "W3": "acme oil llc", "W4": "Birch"}
+    rows = [r for well, name in names.items() for r in well_months(well, 12, operator=name)]
+    named = panel(spark, rows).withColumn("operator", company_name("operator"))
+    wells = features.cohort_with_years(named, statics=["operator"])
+    ranked = cohort_stats.target_ranking(wells, "operator", min_wells=1).collect()
+    assert [(r["rank"], r["operator"], r["n"]) for r in ranked] == [(1, "ACME OIL LLC", 3), (2, "BIRCH", 1)]

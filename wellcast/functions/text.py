@@ -23,6 +23,12 @@ def norm(c: Column | str) -> Column:
     return F.upper(strip_ws(c))
 
 
+def company_name(c: Column | str) -> Column:
+    """One spelling per company: upper case, no commas, single spaces."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.trim(F.regexp_replace(F.replace(F.upper(col), F.lit(","), F.lit("")), f"{_WS}+", " "))
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes SQL NULL, so it behaves as missing everywhere."""
     col = F.col(c) if isinstance(c, str) else c

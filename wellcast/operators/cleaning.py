@@ -220,3 +220,19 @@ def drop_short_wells(clean: DataFrame, min_months: int = 12) -> DataFrame:
     """Keep every row of wells whose largest month number reaches ``min_months``."""
     keep = clean.groupBy("well_id").agg(F.max("month_no").alias("_m")).where(F.col("_m") >= min_months)
     return clean.join(keep.select("well_id"), "well_id", "left_semi")
+
+
+# ---------------------------------------------------------------------------
+# Restatements
+# ---------------------------------------------------------------------------
+
+
+def latest_reports(panel: DataFrame) -> DataFrame:
+    """Each production row once, with the oil value and time of its latest report.
+
+    Rows that differ only in ``oil`` and ``reported_at`` are reports of one
+    production row.  Of reports made at the same time the larger oil value counts.
+    """
+    same = [c for c in panel.columns if c not in ("oil", "reported_at")]
+    latest = panel.groupBy(*same).agg(F.max(F.struct("reported_at", "oil")).alias("_latest"))
+    return latest.select(*same, "_latest.*").select(*panel.columns)

@@ -89,22 +89,18 @@ def box_summary(cohort: DataFrame, cols: Sequence[str] = COMPLETION_COLUMNS) ->
     )
 
 
+def target_ranking(cohort: DataFrame, by: str, min_wells: int = 30, k: int = 15) -> DataFrame:
+    """The ``k`` values of ``by`` with the highest median first-year oil, from ``min_wells`` wells on."""
+    groups = cohort.where(F.col(by).isNotNull())
+    med = exact_quantiles(groups, TARGET, {"median_cum_oil_12mo": 0.5}, [by])
+    counts = groups.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+    order = [F.col("median_cum_oil_12mo").desc(), F.col(by)]
+    ranked = counts.where(F.col("n") >= min_wells).join(med.drop("n"), by).orderBy(*order).limit(k)
+    return ranked.select(_small_rank(order).alias("rank"), by, "median_cum_oil_12mo", F.col("n").cast("long"))
+
+
 def reservoir_ranking(cohort: DataFrame, min_wells: int = 30, k: int = 15) -> DataFrame:
-    groups = cohort.where(F.col("reservoir").isNotNull())
-    med = exact_quantiles(groups, TARGET, {"median_cum_oil_12mo": 0.5}, ["reservoir"])
-    counts = groups.groupBy("reservoir").agg(F.count(F.lit(1)).alias("n"))
-    ranked = (
-        counts.where(F.col("n") >= min_wells)
-        .join(med.drop("n"), "reservoir")
-        .orderBy(F.col("median_cum_oil_12mo").desc(), F.col("reservoir"))
-        .limit(k)
-    )
-    return ranked.select(
-        _small_rank([F.col("median_cum_oil_12mo").desc(), F.col("reservoir")]).alias("rank"),
-        "reservoir",
-        "median_cum_oil_12mo",
-        F.col("n").cast("long"),
-    )
+    return target_ranking(cohort, "reservoir", min_wells, k)
 
 
 def landing_zone_box(cohort: DataFrame, min_wells: int = 20) -> DataFrame:

@@ -124,8 +124,8 @@ COHORT_STATICS = COMPLETION_COLUMNS + ["reservoir", "landing_zone", "production_
 COHORT_COLUMNS = ["well_id", "cum_oil_12mo"] + COHORT_STATICS
 
 
-def cohort_with_years(panel: DataFrame, min_rows: int = 12) -> DataFrame:
-    """Cohort wells with their first-year oil, statics and first production years.
+def cohort_with_years(panel: DataFrame, min_rows: int = 12, statics: list[str] = COHORT_STATICS) -> DataFrame:
+    """Cohort wells with their first-year oil, ``statics`` and first production years.
 
     Kept rows follow the exploration's rules; a well qualifies with at least
     ``min_rows`` rows in months 1-12 (repeats counted).  ``first_years`` holds
@@ -136,7 +136,7 @@ def cohort_with_years(panel: DataFrame, min_rows: int = 12) -> DataFrame:
     agg = kept.groupBy("well_id").agg(
         F.count(F.when(first_year, 1)).alias("_n_first_year"),
         F.sum(F.when(first_year, F.col("oil"))).alias("cum_oil_12mo"),
-        *[first_known(c).alias(c) for c in COHORT_STATICS],
+        *[first_known(c).alias(c) for c in statics],
         F.array_sort(
             F.collect_set(F.when(F.col("month_no") == 1.0, F.year("production_date")))
         ).alias("first_years"),

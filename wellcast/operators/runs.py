@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from wellcast.schema import RUN_METRIC_KEYS
 
 
+BEST_TAG = "best_model"
+
+
 class RunNotFoundError(LookupError):
     """No experiment, run or candidate matches the request."""
 
@@ -109,10 +112,40 @@ def top_features(importances: DataFrame, k: int | None = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
 
 
-def importance_metrics(top: DataFrame) -> DataFrame:
+def importance_metrics(top: DataFrame, *keep: str) -> DataFrame:
     """Run metrics ``fi_<feature>`` (spaces and slashes become underscores), 6 decimals."""
     return top.select(
         "run_id",
+        *keep,
         F.concat(F.lit("fi_"), F.translate(F.col("feature"), " /", "__")).alias("metric_key"),
         F.bround(F.col("importance"), 6).alias("value"),
     )
+
+
+def _by_key(entries: Column) -> Column:
+    """The first entry of every key, in key order; entries without a key go."""
+    named = F.filter(F.coalesce(entries, F.array()), lambda e: e["key"].isNotNull())
+    keys = F.transform(named, lambda e: e["key"])
+    return F.array_sort(F.filter(named, lambda e, i: F.array_position(keys, e["key"]) == i + 1))
+
+
+def refresh(runs: DataFrame, importances: DataFrame, k: int = 10) -> DataFrame:
+    """``runs`` with each run's top importances among its metrics and the best runs tagged.
+
+    Current ``fi_`` metrics replace those stored before, and current
+    ``best_model`` tags all earlier ones.  A second refresh changes nothing.
+    """
+    top = importance_metrics(top_features(importances, k), "rank").groupBy("run_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "metric_key", "value"))).alias("_top"))
+    best = tag_best_run(runs).where("best_model").select("run_id", F.lit(True).alias("_best"))
+    fi = F.transform("_top", lambda e: F.struct(e["metric_key"].alias("key"), e["value"].alias("value")))
+    other = F.filter("metrics", lambda e: ~e["key"].startswith("fi_"))
+    metrics = F.when(F.col("_top").isNull(), F.col("metrics")).otherwise(F.concat(fi, F.coalesce(other, F.array())))
+    tag = F.array(F.struct(F.lit(BEST_TAG).alias("key"), F.lit("true").alias("value")))
+    tags = F.coalesce(F.filter("tags", lambda e: e["key"] != BEST_TAG), F.array())
+    return (
+        runs.join(top, "run_id", "left").join(best, "run_id", "left")
+        .withColumn("metrics", _by_key(metrics))
+        .withColumn("tags", _by_key(F.when(F.col("_best"), F.concat(tags, tag)).otherwise(tags)))
+        .select(*runs.columns)
+    )

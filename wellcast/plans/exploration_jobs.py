@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast.functions.text import company_name
 from wellcast.operators import cleaning, cohort_stats, features, profiling
 from wellcast.schema import PANEL_DOUBLE_COLUMNS, PANEL_TEXT_COLUMNS, VOLUME_COLUMNS
 from wellcast.sources import tables
@@ -128,6 +129,13 @@ def reservoir_ranking(
     return cohort_stats.reservoir_ranking(_cohort(spark, source_dir), min_wells, k)
 
 
+def cohort_by_operator(spark: SparkSession, source_dir: str, min_wells: int = 30, k: int = 15) -> DataFrame:
+    """Operators ranked by median first-year oil, whatever the spelling of their names."""
+    panel = _panel(spark, source_dir).withColumn("operator", company_name("operator"))
+    wells = features.cohort_with_years(panel, statics=["operator"])
+    return cohort_stats.target_ranking(wells, "operator", min_wells, k)
+
+
 def landing_zone_box(spark: SparkSession, source_dir: str, min_wells: int = 20) -> DataFrame:
     return cohort_stats.landing_zone_box(_cohort(spark, source_dir), min_wells)
 

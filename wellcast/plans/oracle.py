@@ -113,6 +113,12 @@ CLEAN_PANEL_SQL = f"WITH {PANEL_CTE}, {CLEAN_CTE} SELECT " + ", ".join(_ALL) + "
 
 INGEST_MONTHLY_EXPORT_SQL = f"WITH {PANEL_CTE} SELECT * FROM p"
 
+_REPORTED = ", ".join(c for c in _ALL if c not in ("oil", "reported_at"))
+CURRENT_PANEL_SQL = (
+    f"WITH {PANEL_CTE}, c AS (SELECT {_REPORTED}, first(oil ORDER BY reported_at DESC, oil DESC NULLS LAST) AS oil, "
+    f"max(reported_at) AS reported_at FROM p GROUP BY {_REPORTED}) SELECT " + ", ".join(_ALL) + " FROM c"
+)
+
 RESTATEMENT_AUDIT_SQL = (
     f"WITH {PANEL_CTE} SELECT well_id, production_date, count(*) AS reports, count(DISTINCT oil) AS distinct_oil, "
     "first(oil ORDER BY reported_at, oil NULLS FIRST) AS first_oil, "
@@ -281,6 +287,15 @@ RESERVOIR_RANKING_SQL = (
     "reservoir, median_cum_oil_12mo, n FROM g ORDER BY rank LIMIT 15"
 )
 
+COHORT_BY_OPERATOR_SQL = (
+    f"{_C}, s AS (SELECT *, trim(regexp_replace(replace(upper(operator), ',', ''), '{_WS}+', ' ', 'g')) AS name "
+    "FROM k), o AS (SELECT well_id, first(name ORDER BY month_no NULLS LAST, reported_at, name) AS operator "
+    "FROM s GROUP BY well_id), g AS (SELECT operator, median(cum_oil_12mo) AS median_cum_oil_12mo, count(*) AS n "
+    "FROM cohort JOIN o USING (well_id) GROUP BY operator HAVING count(*) >= 30) "
+    "SELECT CAST(row_number() OVER (ORDER BY median_cum_oil_12mo DESC, operator) AS INTEGER) AS rank, "
+    "operator, median_cum_oil_12mo, n FROM g ORDER BY rank LIMIT 15"
+)
+
 LANDING_ZONE_BOX_SQL = (
     f"{_C}, kept AS (SELECT * FROM cohort WHERE landing_zone IN "
     "(SELECT landing_zone FROM cohort GROUP BY landing_zone HAVING count(*) >= 20)), "
@@ -710,6 +725,8 @@ def oracle_queries() -> dict[str, str]:
     return {
         "clean_panel": CLEAN_PANEL_SQL,
         "ingest_monthly_export": INGEST_MONTHLY_EXPORT_SQL,
+        "current_panel": CURRENT_PANEL_SQL,
+        "cohort_by_operator": COHORT_BY_OPERATOR_SQL,
         "preview_rows": PREVIEW_ROWS_SQL,
         "restatement_audit": RESTATEMENT_AUDIT_SQL,
         "cleaning_funnel": CLEANING_FUNNEL_SQL,

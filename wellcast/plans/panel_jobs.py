@@ -12,7 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcast import storage
+from wellcast.functions.text import nan_to_null
 from wellcast.operators import cleaning, features
+from wellcast.schema import PANEL_DOUBLE_COLUMNS
 from wellcast.sources import tables
 
 log = logging.getLogger(__name__)
@@ -24,9 +26,25 @@ def ingest_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.write_table(typed, storage.table_path(spark, source_dir, "panel"))
 
 
-def ingest_monthly_csv(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
-    """Read a headed monthly CSV export with an explicit schema and write it as the typed panel."""
-    return storage.write_table(tables.read_monthly_csv(spark, csv_path), output_path)
+def ingest_monthly_csv(spark: SparkSession, csv_path: str, output_path: str, line_breaks: bool = False) -> DataFrame:
+    """Read a headed monthly CSV export with an explicit schema and write it as the typed panel.
+
+    Set ``line_breaks`` where quoted cells may hold line breaks; each file is then
+    read by one task.
+    """
+    return storage.write_table(tables.read_monthly_csv(spark, csv_path, line_breaks), output_path)
+
+
+def current_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel with repeats and restatements resolved to the latest report.
+
+    It is written as the panel table of a folder of its own
+    (``storage.table_path(spark, source_dir, "current")``), which every panel job accepts as its source.
+    """
+    raw = tables.read_panel_raw(spark, source_dir)
+    panel = raw.withColumns({c: nan_to_null(c) for c in PANEL_DOUBLE_COLUMNS})
+    folder = storage.table_path(spark, source_dir, "current")
+    return storage.write_table(cleaning.latest_reports(panel), tables.table_file(folder, "well_months"))
 
 
 def clean_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,6 +105,7 @@ def cohort_years(spark: SparkSession, source_dir: str) -> DataFrame:
 __all__ = [
     "ingest_monthly_export",
     "ingest_monthly_csv",
+    "current_panel",
     "clean_panel_table",
     "cleaning_funnel",
     "monthly_wide_table",

@@ -11,6 +11,30 @@ from wellcast.sources import tables
 RUN_TABLES = ["model_runs", "run_importances"]
 
 
+def _store_path(spark: SparkSession, source_dir: str) -> str:
+    return storage.table_path(spark, source_dir, "model_runs", RUN_TABLES)
+
+
+def refresh_run_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run store with current ``fi_`` metrics and best-model tags, written where the run jobs read it.
+
+    It is written once for each state of the logged runs and importances.
+    """
+    path = _store_path(spark, source_dir)
+    if storage.table_complete(spark, path):
+        return spark.read.parquet(path)
+    logged = tables.read_runs(spark, source_dir)
+    return storage.write_table(runs.refresh(logged, tables.read_importances(spark, source_dir)), path)
+
+
+def read_run_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The refreshed run store where there is one, else the runs as logged."""
+    path = _store_path(spark, source_dir)
+    if storage.table_complete(spark, path):
+        return spark.read.parquet(path)
+    return tables.read_runs(spark, source_dir)
+
+
 def best_run(
     spark: SparkSession,
     source_dir: str,
@@ -18,7 +42,7 @@ def best_run(
     metric: str = "test_r2",
     higher_is_better: bool = True,
 ) -> DataFrame:
-    return runs.best_run(tables.read_runs(spark, source_dir), experiment, metric, higher_is_better)
+    return runs.best_run(read_run_store(spark, source_dir), experiment, metric, higher_is_better)
 
 
 def run_comparison(
@@ -28,14 +52,12 @@ def run_comparison(
     metric: str = "test_r2",
     higher_is_better: bool = True,
 ) -> DataFrame:
-    return runs.run_comparison(tables.read_runs(spark, source_dir), experiment, metric, higher_is_better)
+    return runs.run_comparison(read_run_store(spark, source_dir), experiment, metric, higher_is_better)
 
 
 def tag_best_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Derived best-model tag per run, written back to the store as its tag table."""
-    tags = runs.tag_best_run(tables.read_runs(spark, source_dir))
-    path = storage.table_path(spark, source_dir, "run_best_model_tags", RUN_TABLES)
-    return storage.write_table(tags, path)
+    """Whether each run is its experiment's best; the tag is also set in the run store."""
+    return runs.tag_best_run(refresh_run_store(spark, source_dir))
 
 
 def top_features(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -43,12 +65,11 @@ def top_features(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame
 
 
 def importance_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The top ten importances of every run as ``fi_`` run metrics.
+    """The top ten importances of every run as ``fi_`` metrics, which the run store then holds too.
 
-    All importances are stored in the importances table and the ``fi_``
-    metrics in the run-metrics table of the store.
+    All importances are stored in the importances table.
     """
     imps = tables.read_importances(spark, source_dir)
     storage.write_table(imps.distinct(), storage.table_path(spark, source_dir, "importances", RUN_TABLES))
-    fi = runs.importance_metrics(runs.top_features(imps, 10))
-    return storage.write_table(fi, storage.table_path(spark, source_dir, "run_fi_metrics", RUN_TABLES))
+    refresh_run_store(spark, source_dir)
+    return runs.importance_metrics(runs.top_features(imps, 10))

@@ -86,28 +86,27 @@ def read_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_panel(read_panel_raw(spark, source_dir))
 
 
-def read_monthly_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed monthly CSV export with an explicit all-text schema, then type it."""
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+#: Cells of an export that mean "no value", exactly as written here.
+MISSING_CELLS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
+def read_monthly_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Read a headed monthly CSV export with an explicit all-text schema, then type it.
+
+    Large files are split over tasks.  With ``line_breaks`` quoted cells may hold
+    line breaks; a file then cannot be split, so export such data in several files.
+    """
+    header = spark.read.option("header", True).csv(path).columns
     text_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-    # Tokens that mark a missing cell in the export.
-    missing_tokens = ["", "NA", "N/A", "NULL", "NaN", "nan", "null", "None", "#N/A", "-NaN", "n/a"]
-    cleaned = raw.select(
-        *[
-            F.when(strip_ws(F.col(f"`{h}`")).isin(missing_tokens), None)
-            .otherwise(F.col(f"`{h}`"))
-            .alias(h)
-            for h in header
-        ]
-    )
-    return typed_panel(cleaned)
+    reader = spark.read.schema(text_schema).option("header", True).option("escape", '"')
+    if line_breaks:
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
+    cells = {h: F.col(f"`{h}`") for h in header}
+    return typed_panel(reader.csv(path).select(
+        *[F.when(~c.isin(MISSING_CELLS), c).alias(h) for h, c in cells.items()]))
 
 
 def read_requests(spark: SparkSession, source_dir: str) -> DataFrame:
