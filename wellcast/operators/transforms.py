@@ -143,38 +143,8 @@ def fit_state(features: DataFrame) -> PreparationState:
     return PreparationState(medians, vocab, moments)
 
 
-# Vocabularies up to this many labels in total are looked up from a map literal
-# shipped with the plan; larger ones are joined.
-MAX_INLINE_LABELS = 100_000
-
-
-def vocabulary_maps(vocab: DataFrame, limit: int = MAX_INLINE_LABELS) -> dict[str, dict[str, int]] | None:
-    """Vocabularies as driver-side dicts when they hold at most ``limit`` labels, else None."""
-    rows = vocab.select("column", "label", "code").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    maps: dict[str, dict[str, int]] = {}
-    for r in rows:
-        maps.setdefault(r["column"], {})[r["label"]] = int(r["code"])
-    return maps
-
-
-def _lookup(label: F.Column, mapping: dict[str, int]) -> F.Column:
-    if not mapping:
-        return F.lit(None).cast("int")
-    m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
-    return F.try_element_at(m, label)
-
-
 def encode_labels(df: DataFrame, vocab: DataFrame, cols: list[str], fallback: dict[str, int]) -> DataFrame:
     """Replace each label column by its code, or by ``fallback[column]`` when absent."""
-    maps = vocabulary_maps(vocab)
-    if maps is not None:
-        return df.select(*[
-            F.coalesce(_lookup(F.col(c), maps.get(c, {})), F.lit(fallback.get(c, 0))).cast("int").alias(c)
-            if c in cols else F.col(c)
-            for c in df.columns
-        ])
     out = df
     for c in cols:
         v = vocab.where(F.col("column") == c).select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
