@@ -100,6 +100,13 @@ def test_phrases_and_near_places(spark):
     assert (False, 1) in near[1] and (True, 1) in near[0] and near[3] == []
 
 
+def test_a_repeated_document_keeps_its_phrases(spark):
+    items = spark.createDataFrame([(1, "tide gravel lantern")], "item_id long, text string")
+    docs = _docs(spark, ["x tide gravel lantern", "owl"])
+    got = decontamination.contamination(docs.union(docs).union(docs), items, size=3).collect()
+    assert sorted((r.doc_id, r.n_hit, r.item_ids) for r in got) == [(0, 3, ["1"])] * 3 + [(1, 0, [])] * 3
+
+
 def test_licence_notices(spark):
     texts = ["Released under the MIT License.", "word\nThis work is licensed under the GNU General Public License, version 3!",
              "a licence to sing", None, ""]

@@ -74,14 +74,16 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, rare: int =
     ranked = ranked.where(F.col("known") == F.size("phrase")).join(wanted, "phrase")
     lists = stored(ranked.select(
         F.xxhash64("phrase").alias("phrase_id"), "phrase", "item_ids", F.size("rarest").alias("needed"),
-        F.explode("rarest").alias("r")).select("phrase_id", "phrase", "item_ids", "needed", "r.word", "r.place"))
+        F.posexplode("rarest").alias("nth", "r")).select(
+        "phrase_id", "phrase", "item_ids", "needed", "nth", "r.word", "r.place"))
 
     postings = texts.select("doc_id", F.posexplode("words").alias("at", "word")).select(
         "doc_id", "at", _lower(F.col("word")).alias("word"))
     postings = stored(_meets(postings, lists.select("word").distinct(), few))
-    places = postings.join(lists.select("phrase_id", "needed", "word", "place"), "word").groupBy(
+    # Each rare word sets its own bit, so the repeated postings of a repeated document count once.
+    places = postings.join(lists.select("phrase_id", "needed", "nth", "word", "place"), "word").groupBy(
         "doc_id", "phrase_id", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.count("*").alias("met"), F.first("needed").alias("needed"))
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, nth)"))).alias("met"), F.first("needed").alias("needed"))
     places = places.where("met = needed" if not slop else "met > 0").join(
         lists.select("phrase_id", "phrase", "item_ids").dropDuplicates(["phrase_id"]), "phrase_id")
     places = places.groupBy("doc_id").agg(
