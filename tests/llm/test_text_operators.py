@@ -107,6 +107,18 @@ def test_a_repeated_document_keeps_its_phrases(spark):
     assert sorted((r.doc_id, r.n_hit, r.item_ids) for r in got) == [(0, 3, ["1"])] * 3 + [(1, 0, [])] * 3
 
 
+def test_a_quote_with_one_changed_word_is_near(spark):
+    words = [f"w{i}" for i in range(15)]
+    items = spark.createDataFrame([(7, " ".join(words)), (8, "owl tide")], "item_id long, text string")
+    one, two = [*words], [*words]
+    one[7] = two[6] = two[8] = "other"
+    texts = [" ".join(["a", *w, "z"]) for w in (words, one, two)] + ["owl", " ".join([*words[:7], "new", *words[7:]])]
+    docs = _docs(spark, texts)
+    got = {r.doc_id: (r.n_hit, r.item_ids, r.near_item_ids) for r in
+           decontamination.contamination(docs, items, slop=1, changed=1).collect()}
+    assert got == {0: (15, ["7"], []), 1: (0, [], ["7"]), 2: (0, [], []), 3: (0, [], []), 4: (0, [], ["7"])}
+
+
 def test_licence_notices(spark):
     texts = ["Released under the MIT License.", "word\nThis work is licensed under the GNU General Public License, version 3!",
              "a licence to sing", None, ""]

@@ -50,7 +50,8 @@ def _meets(words: DataFrame, wanted: DataFrame, few: bool) -> DataFrame:
     return words.join(F.broadcast(wanted) if few else wanted, "word")
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, rare: int = 2, slop: int = 0) -> DataFrame:
+def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, rare: int = 2, slop: int = 0,
+                 changed: int = 0) -> DataFrame:
     """Every document with the places where phrases of ``items`` stand in it.
 
     Returns ``doc_id``, ``n_words`` and ``found``, structs of ``start`` (word from
@@ -58,8 +59,16 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, rare: int =
     also found where all words of a phrase stand in any order within the phrase's
     length and ``slop`` words on either side (``exact`` false); such a place holds
     one of the ``rare`` rarest words where the phrase has it, give or take nothing.
-    Null and empty texts have no words.
+    Up to ``changed`` words of a phrase of full ``size`` may then be missing; shorter
+    phrases need all of theirs.  Null and empty texts have no words.
     """
+    if changed and not slop:
+        raise ValueError("changed words are looked for only with slop above 0")
+    rare = max(rare, changed + 2) if changed else rare
+
+    def spare(phrase: Column) -> Column:
+        return F.when(F.size(phrase) == size, F.lit(changed)).otherwise(F.lit(0))
+
     wanted = stored(phrases(items, size))
     each = wanted.select("phrase", F.posexplode("phrase").alias("place", "word"))
     vocabulary = each.select("word").distinct()
@@ -71,9 +80,11 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, rare: int =
     ranked = each.join(counts, "word").groupBy("phrase").agg(
         F.count("*").alias("known"),
         F.slice(F.sort_array(F.collect_list(F.struct("count", "word", "place"))), 1, rare).alias("rarest"))
-    ranked = ranked.where(F.col("known") == F.size("phrase")).join(wanted, "phrase")
+    unknown = F.size("phrase") - F.col("known")
+    ranked = ranked.where(unknown <= spare(F.col("phrase"))).join(wanted, "phrase")
     lists = stored(ranked.select(
-        F.xxhash64("phrase").alias("phrase_id"), "phrase", "item_ids", F.size("rarest").alias("needed"),
+        F.xxhash64("phrase").alias("phrase_id"), "phrase", "item_ids",
+        (F.size("rarest") - spare(F.col("phrase")) + unknown).alias("needed"),
         F.posexplode("rarest").alias("nth", "r")).select(
         "phrase_id", "phrase", "item_ids", "needed", "nth", "r.word", "r.place"))
 
@@ -81,10 +92,15 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, rare: int =
         "doc_id", "at", _lower(F.col("word")).alias("word"))
     postings = stored(_meets(postings, lists.select("word").distinct(), few))
     # Each rare word sets its own bit, so the repeated postings of a repeated document count once.
-    places = postings.join(lists.select("phrase_id", "needed", "nth", "word", "place"), "word").groupBy(
-        "doc_id", "phrase_id", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.bit_count(F.bit_or(F.expr("shiftleft(1L, nth)"))).alias("met"), F.first("needed").alias("needed"))
-    places = places.where("met = needed" if not slop else "met > 0").join(
+    met = [F.bit_count(F.bit_or(F.expr("shiftleft(1L, nth)"))).alias("met"), F.first("needed").alias("needed")]
+    places = postings.join(lists.select("phrase_id", "needed", "nth", "word", "place"), "word").select(
+        "doc_id", "phrase_id", "needed", "nth", (F.col("at") - F.col("place")).alias("start"))
+    if slop:  # the words may be in any order, so only the document must hold enough of them
+        places = places.groupBy("doc_id", "phrase_id").agg(F.collect_set("start").alias("starts"), *met).where(
+            "met >= needed").select("doc_id", "phrase_id", F.explode("starts").alias("start"))
+    else:
+        places = places.groupBy("doc_id", "phrase_id", "start").agg(*met).where("met = needed")
+    places = places.join(
         lists.select("phrase_id", "phrase", "item_ids").dropDuplicates(["phrase_id"]), "phrase_id")
     places = places.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "phrase", "item_ids")).alias("places"))
@@ -97,23 +113,30 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, rare: int =
     def near(p: Column) -> Column:
         begin = F.greatest(p.start - slop, F.lit(0))
         around = F.slice("words", begin + 1, p.start + F.size(p.phrase) + slop - begin)
-        return F.size(F.array_except(p.phrase, F.transform(around, _lower))) == 0
+        return F.size(F.array_except(p.phrase, F.transform(around, _lower))) <= spare(p.phrase)
 
     found = F.filter(F.transform("places", judged), lambda p: (p.exact | near(p)) if slop else p.exact)
     return texts.join(places, "doc_id", "left").select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, size: int = 10, slop: int = 0, changed: int = 0) -> DataFrame:
     """Per document, how much of it stands in benchmark phrases, and in which items.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words under any exact phrase) and
-    ``item_ids`` (ascending as text).
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words under any exact phrase),
+    ``item_ids`` (of exact phrases) and ``near_item_ids`` (of items found only nearly,
+    which takes ``slop`` above 0; see ``find_phrases``), both ascending as text.
     """
-    found = find_phrases(docs, items, size)
+    found = find_phrases(docs, items, size, slop=slop, changed=changed).select(
+        "doc_id", "n_words", F.filter("found", lambda p: p.exact).alias("exact"),
+        F.filter("found", lambda p: ~p.exact).alias("near"))
     hit = F.array_distinct(F.flatten(F.transform(
-        "found", lambda p: F.sequence(p.start, p.start + F.size(p.phrase) - 1))))
+        "exact", lambda p: F.sequence(p.start, p.start + F.size(p.phrase) - 1))))
+
+    def ids(places: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.transform(
+            places, lambda p: F.transform(p.item_ids, lambda i: i.cast("string"))))))
+
     return found.select(
-        "doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(
-            "found", lambda p: F.transform(p.item_ids, lambda i: i.cast("string")))))).alias("item_ids"))
+        "doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), ids("exact").alias("item_ids"),
+        F.array_except(ids("near"), ids("exact")).alias("near_item_ids"))

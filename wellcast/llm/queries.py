@@ -28,6 +28,8 @@ from wellcast.llm import (
 BYTE_RANKS, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 KEPT_QUALITY = 0.3
 CONTEXT_TOKENS = 4096
+#: A near benchmark passage may be a word longer on either side, and one word of ten may differ.
+NEAR_SLOP, NEAR_CHANGED = 1, 1
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -101,10 +103,12 @@ def piece_counts(spark: SparkSession, source_dir: str, tokenizers: str | None =
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which benchmark items stand in each document, and how many of its words they cover."""
+    """Which benchmark items stand in each document, how many of its words they cover, and which are nearly quoted."""
     found = decontamination.contamination(
-        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"),
+        slop=NEAR_SLOP, changed=NEAR_CHANGED)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"))
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"), "near_item_ids")
