@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -126,6 +127,20 @@ def test_licence_notices(spark):
     assert got == {0: [(0, "MIT")], 1: [(-1, "GPL-3.0"), (1, "GPL-3.0")], 2: [], 3: [], 4: []}
 
 
+def test_licences_across_lines_inside_lines_and_complete(spark):
+    full = license_scan.complete_texts()
+    mit, header = full["MIT text"], license_scan.TEMPLATES["Apache-2.0 2"]
+    wrapped = "\n".join(f"# {line}" for line in textwrap.wrap(header, 40))
+    texts = ["Copyright 2020 Jane Doe. Released under the MIT License.", f"code\n{wrapped}\n" + "\n".join(f"row {i}" for i in range(90)),
+             "\n".join(textwrap.wrap(mit, 78)), "owl " * 300 + "\n" + full["GPL-3.0 text"],
+             "Released under the MIT License. Licensed under CC BY 4.0.", "the license is under the table"]
+    docs = _docs(spark, texts)
+    got = sorted((r.doc_id, [(x.line, x.license) for x in r.licenses]) for r in
+                 license_scan.scan_licenses(docs.union(docs.where("doc_id = 0"))).collect())
+    assert got == [(0, [(0, "MIT")]), (0, [(0, "MIT")]), (1, [(1, "Apache-2.0")]), (2, [(-1, "MIT"), (0, "MIT")]),
+                   (3, [(-1, "GPL-3.0"), (1, "GPL-3.0")]), (4, [(0, "CC-BY-4.0"), (0, "MIT")]), (5, [])]
+
+
 ODD = ["", None, "  two  spaces\n\n x ", "a" * 3000, "ab" * 700, "it's we'll 12345 ½ \x1c \x00 end", "日本語 😀 é" * 40,
        "<s> <|endoftext|> </s>", "word " * 500, "   x\u0085y"]
 
