@@ -47,6 +47,21 @@ def test_articles_without_what_surrounds_them(spark):
                    20: "just text", 21: "", 22: ""}
 
 
+def test_marked_parts_that_hold_the_article_stay(spark):
+    story = "<p>A longer made up text, number {0}</p><p>and its second part {0}{0}</p>"
+    hosts = {
+        "a.test": f"<div class='layout has-sidebar'><article>{story}</article><div class=sidebar>Links</div></div>",
+        "b.test": f"<div id=page class='site header-fixed'><div class=menu>Home</div><div class=story>{story}</div></div>",
+        "c.test": f"<article><div class='article-header'><h1>Title {{0}}</h1>by Jo</div>{story}</article>",
+        "d.test": f"<div class=story><div class='story-header'><h1>Title {{0}}</h1>by Jo</div>{story}</div>"}
+    rows = [(i, f"http://{host}/{i}", f"<body>{page.format(i)}</body>") for host, page in hosts.items() for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in html_extraction.main_texts(pages).collect():
+        title = f"Title {r.page_id}\n" if r.url[7] in "cd" else ""
+        n = r.page_id
+        assert r.text == f"{title}A longer made up text, number {n}\nand its second part {n}{n}", r.url
+
+
 def test_wrappers_fold_repeats_and_mark_what_is_optional():
     one, two = (html_extraction.learn(f"<ul>{'<li>x' * n}</ul>{more}") for n, more in ((2, ""), (5, "<p>end</p>")))
     wrapper = html_extraction.align(one, two)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -32,7 +32,7 @@ from wellcast.llm.scratch import stored
 
 #: Elements that never hold text of the article.
 ASIDE = frozenset("head title nav aside footer form button select textarea iframe svg dialog menu object canvas".split())
-#: Words in class, id or role that mark such parts.
+#: Words in class, id or role that mark parts beside the article, unless the wrapper shows that one holds it.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer gdpr header menu modal nav navbar navigation newsletter notice popup promo "
@@ -58,11 +58,16 @@ _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 _WORD = re.compile(r"[a-z]+")
 
 
+def _marked(label: str) -> bool:
+    tag, *words = label.split(" ")
+    return not label.startswith(GROUP) and tag not in (*MAIN, "body", "html") and not ASIDE_WORDS.isdisjoint(words)
+
+
 def _label(tag: str, more: str) -> tuple[str, bool]:
-    """The element's name with the words of its class, id and role; whether it lies beside the article."""
+    """The element's name with the words of its class, id and role; whether it seems to lie beside the article."""
     words = {w for m in _MARK.findall(more) for w in _WORD.findall(m.lower())} if more else set()
-    aside = tag in ASIDE or tag == "header" or (tag not in (*MAIN, "body", "html") and bool(words & ASIDE_WORDS))
-    return " ".join([tag, *sorted(words)]), aside
+    label = " ".join([tag, *sorted(words)])
+    return label, tag in ASIDE or tag == "header" or _marked(label)
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
@@ -104,7 +109,7 @@ def learn(page: str) -> list[dict[str, Any]]:
     skipped = 0
     for kind, value, aside in tokens(page):
         if kind == "<":
-            if skipped or aside or len(levels) > DEPTH:
+            if skipped or value.split(" ")[0] in (*ASIDE, "header") or len(levels) > DEPTH:
                 skipped += 1
             else:
                 part = {"label": value, "parts": []}
@@ -183,6 +188,48 @@ def _weight(part: dict[str, Any]) -> int:
     return own + sum(map(_weight, part["parts"]))
 
 
+def _size(part: dict[str, Any]) -> int:
+    return part.get("size", 0) + sum(map(_size, part["parts"]))
+
+
+def _holds_article(part: dict[str, Any]) -> bool:
+    """Whether a main element or a single article, not a list of teasers, is in ``part``."""
+    return any(p["label"].split(" ")[0] in MAIN and not p.get("many") or _holds_article(p) for p in part["parts"])
+
+
+def _new_heading(part: dict[str, Any]) -> bool:
+    return any(p["label"].split(" ")[0] in HEADINGS and _weight(p) > 0 or _new_heading(p) for p in part["parts"])
+
+
+def without_asides(wrapper: list[dict[str, Any]]) -> tuple[list[dict[str, Any]], list[list[str]], list[list[str]]]:
+    """``wrapper`` without the marked parts that lie beside the article.
+
+    A marked part stays if it holds the article's element or at least half of the text
+    that changes (of all text, where none does).  Also returns the paths of the marked
+    parts that stay, and of those that go but have a heading that changes from page to
+    page, which is the article's title.
+    """
+    weigh = _weight if any(map(_weight, wrapper)) else _size
+    total = sum(map(weigh, wrapper))
+    kept: list[list[str]] = []
+    titled: list[list[str]] = []
+
+    def clean(parts: list[dict[str, Any]], above: list[str]) -> list[dict[str, Any]]:
+        out = []
+        for part in parts:
+            path = above if part["label"].startswith(GROUP) else [*above, part["label"]]
+            if _marked(part["label"]):
+                if not (_holds_article(part) or 0 < total <= 2 * weigh(part)):
+                    if "header" in part["label"].split(" ") and _new_heading(part):
+                        titled.append(path)
+                    continue
+                kept.append(path)
+            out.append(part | {"parts": clean(part["parts"], path)})
+        return out
+
+    return clean(wrapper, []), kept, titled
+
+
 def article_path(wrapper: list[dict[str, Any]]) -> list[str]:
     """Labels from the root to the part that holds the article; empty for the whole page."""
     for tag in MAIN:
@@ -202,8 +249,12 @@ def article_path(wrapper: list[dict[str, Any]]) -> list[str]:
     return path
 
 
-def extract(page: str, path: list[str]) -> str:
-    """The blocks of text under ``path``, or under any article or the whole page where it is missing."""
+def extract(page: str, path: list[str], kept: Sequence[list[str]] = (), titled: Sequence[list[str]] = ()) -> str:
+    """The blocks of text under ``path``, or under any article or the whole page where it is missing.
+
+    Marked parts are left out, except those at the paths ``kept`` and the headings of
+    those at ``titled``.
+    """
     blocks: dict[str, list[str]] = {"path": [], "main": [], "page": []}
     words: list[str] = []
     opened: list[tuple[str, bool]] = []  # of each open element: its label and whether it lies beside the article
@@ -228,7 +279,12 @@ def extract(page: str, path: list[str]) -> str:
         if not inline:
             close_block()
         if kind == "<":
-            if aside and tag == "header" and inside and not skipped:
+            title = tag == "header" and inside > 0
+            if aside and not skipped and tag not in ASIDE and _marked(value):
+                here = [*(label for label, _ in opened), value]
+                aside = tag == "header" or here not in kept
+                title = title or "header" in value.split(" ") and (inside > 0 or here in titled)
+            if aside and title and not skipped:
                 aside, header = False, header + 1  # an article's own header keeps its headings
                 opened.append(("header", False))
                 skipped += 1
@@ -308,12 +364,15 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [json.dumps(article_path(json.loads(w))) for w in batch.column("wrapper").to_pylist()]
+            found = []
+            for text in batch.column("wrapper").to_pylist():
+                wrapper, kept, titled = without_asides(json.loads(text))
+                found.append(json.dumps([article_path(wrapper), kept, titled]))
             yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "path": pa.array(found, pa.string())})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract(page or "", json.loads(path or "[]")) for page, path in zip(
+            texts = [extract(page or "", *json.loads(path or "[[]]")) for page, path in zip(
                 batch.column("html").to_pylist(), batch.column("path").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
