@@ -101,6 +101,39 @@ def test_phrases_and_near_places(spark):
     assert (False, 1) in near[1] and (True, 1) in near[0] and near[3] == []
 
 
+def test_exact_and_near_phrases_match_brute_force(spark):
+    draw = random.Random(5)
+    words = "a b c d e f the owl Ñu x9".split()
+    texts = [" ".join(draw.choice(words) for _ in range(draw.choice([0, 2, 5, 9, 30, 60]))) for _ in range(60)]
+    items = [(n, " ".join(draw.choice(words) for _ in range(draw.choice([1, 2, 3, 5, 7])))) for n in range(12)]
+    items += [(20, "owl owl owl"), (21, "unseen a b c"), (22, None)]
+    size, slop, changed = 4, 1, 1
+    lower = [t.split() for t in texts]
+    cut = {n: [t.split()[i:i + size] for i in range(max(1, len(t.split()) - size + 1))] for n, t in items if t}
+
+    def near(text, phrase):
+        need = max(2, len(set(phrase)) - (changed if len(phrase) == size else 0))
+        span = len(phrase) + 2 * slop
+        return any(len(set(phrase) & set(text[i:i + span])) >= need for i in range(max(1, len(text) - span + 1)))
+
+    docs = _docs(spark, texts)
+    got = {r.doc_id: r for r in decontamination.contamination(
+        docs, spark.createDataFrame(items, "item_id int, text string"), size, slop, changed).collect()}
+    for i, text in enumerate(lower):
+        hit, exact, close = set(), set(), set()
+        for n, parts in cut.items():
+            for part in parts:
+                places = [j for j in range(len(text) - len(part) + 1) if text[j:j + len(part)] == part]
+                hit |= {j + k for j in places for k in range(len(part))}
+                exact |= {str(n)} if places else set()
+                close |= {str(n)} if near(text, part) else set()
+        r = got[i]
+        assert (r.n_words, r.n_hit, r.item_ids, r.near_item_ids) == (len(text), len(hit), sorted(exact), sorted(close - exact))
+    plain = {r.doc_id: (r.n_hit, r.item_ids) for r in decontamination.contamination(
+        docs, spark.createDataFrame(items, "item_id int, text string"), size).collect()}
+    assert plain == {i: (r.n_hit, r.item_ids) for i, r in got.items()}
+
+
 def test_a_repeated_document_keeps_its_phrases(spark):
     items = spark.createDataFrame([(1, "tide gravel lantern")], "item_id long, text string")
     docs = _docs(spark, ["x tide gravel lantern", "owl"])
