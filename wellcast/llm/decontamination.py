@@ -115,7 +115,10 @@ class _Lookup:
         first = F.greatest(F.col("high") - span + 1, F.lit(0))
         around = F.slice("words", first + 1, F.col("low") + span - first)
         there = F.when(F.col("start") >= 0, F.slice("words", F.greatest("start", F.lit(0)) + 1, self.size))
-        compared = self.places().join(self.texts.select("row", "words"), "row").select(
+        # Texts travel as strings, which take half the room of word lists.
+        texts = self.texts.select("row", F.array_join("words", " ").alias("text")).repartition("row").select(
+            "row", F.split("text", " ").alias("words"))
+        compared = self.places().join(texts, "row").select(
             "row", "phrase_id", "start", there.alias("there"), *([around.alias("around")] if self.slop else []))
         compared = compared.join(self._whole(self.phrases.select("phrase_id", "phrase", self._spare().alias("spare"))), "phrase_id")
         length = F.size("phrase")

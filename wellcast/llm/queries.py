@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.llm import (
     bpe_codec,
     decontamination,
     html_extraction,
+    importance_resampling,
+    lexical_search,
     license_scan,
     line_dedup,
+    personal_data,
     quality_classifier,
     simhash_dedup,
     substring_dedup,
@@ -112,3 +115,32 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_item_ids").cast("long").alias("n_near_items"), "near_item_ids")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the rules' matches, and all spans as text."""
+    found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
+
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda s: s.kind == kind)
+
+    both = F.concat("base", "added")
+    ordered = F.concat(*[F.sort_array(of(both, kind)) for kind in personal_data.KINDS])
+    return found.select(
+        "doc_id", *[F.size(of(F.col("base"), kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(text(F.col("base")).cast("binary"), 256).alias("base_sha256"), text(ordered).alias("spans"))
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.rank_documents(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), 10)
+
+
+def benchmark_like_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts, with every document's weight."""
+    return importance_resampling.resample(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

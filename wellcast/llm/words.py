@@ -117,3 +117,19 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Every index of the runs ``starts[i] .. starts[i] + lengths[i] - 1``, one run after another."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+#: A-Z in lower case; digits, letters and bytes beyond ASCII as they are; the rest blank.
+_PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Runs of digits, letters and characters beyond ASCII, A-Z in lower case, of UTF-8 text; null has none."""
+    return (text or b"").translate(_PLAIN).split()
+
+
+def lists(rows: list, kind: pa.DataType) -> pa.ListArray:
+    """One list value for each array or list in ``rows``."""
+    offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
+    flat = np.concatenate([np.asarray(r, kind.to_pandas_dtype()) for r in rows]) if rows else np.empty(0)
+    return pa.ListArray.from_arrays(offsets, pa.array(flat, kind))
