@@ -9,29 +9,30 @@ import pytest
 from wellcast.operators import requests as rq
 from wellcast.schema import REQUEST_SCHEMA
 
-# Invented extractor replies covering the documented cases.
+# Extractor replies made up for the tests, covering the documented cases.
 REPLIES = {
     1: '{"DI Lateral Length": 7350, "Total Proppant": 5400000, "Total Fluid": 61000, '
        '"Gross Perforated Interval": 6900, "Reservoir": "SAGE CREEK LIME", "DI Landing Zone": "THREE RAVENS"}',
     2: '{"DI Lateral Length": 11200, "Total Proppant": 9100000, "Reservoir": "AMBER SAND"}',
-    3: '{"DI Lateral Length": 9000, "Total Proppant": 8000000, "Reservoir": " middle kestrel "}',
+    3: '{"Reservoir": "  grey heron shale\u00a0", "Total Proppant": 5125000, "DI Lateral Length": 6480}',
     4: '{"DI Lateral Length": 9000, "Total Proppant": 8000000, "Reservoir": "X", "rig": "Rig 7"}',
     5: '{"off_topic": true}',
     6: '{"greeting": true}',
     7: "Sure! It sounds like a lateral of about 7k feet.",
-    8: '{"Total Proppant": 8000000}',
+    8: '{"DI Landing Zone": "LOWER HERON", "Total Proppant": 7150000, "Total Fluid": 58300}',
     9: '[1, 2]',
     10: '{"off_topic": true, "greeting": true}',
-    11: '{"off_topic": false, "greeting": 0, "DI Lateral Length": "10,500 ft", "Total Proppant": "8000000", '
+    11: '{"off_topic": false, "greeting": 0, "DI Lateral Length": "9,640 ft", "Total Proppant": "6930000", '
         '"Reservoir": null}',
     12: '```json\n{"DI Lateral Length": 8500, "Total Proppant": 9e6, "Reservoir": "", '
         '"oil_month_1": 8500, "oil_month_2": 6200, "oil_month_3": 5100}\n```',
     13: None,
     14: '{"off_topic": "no"}',
-    15: '{"DI Lateral Length": true, "Total Proppant": 8000000, "Reservoir": 12, "oil_month_1": 100, '
+    15: '{"DI Lateral Length": true, "Total Proppant": 7725000, "Reservoir": 12, "oil_month_1": 100, '
         '"cum_oil_3mo": 999}',
     16: '{"off_topic": [], "greeting": {}, "DI Lateral Length": 8000}',
     17: '{"off_topic": [0]}',
+    18: '{"Reservoir": "FIRST", "DI Lateral Length": 7100, "Total Proppant": 6200000, "Reservoir": "LAST"}',
 }
 
 
@@ -55,10 +56,14 @@ def test_full_and_coerced_fields(parsed):
 
 
 def test_categories_are_normalised(parsed):
-    assert parsed[3]["reservoir"] == "MIDDLE KESTREL"
+    assert parsed[3]["reservoir"] == "GREY HERON SHALE"
     assert parsed[4]["status"] == "predict"
 
 
+def test_the_last_of_repeated_keys_counts(parsed):
+    assert (parsed[18]["parse_error"], parsed[18]["reservoir"], parsed[18]["status"]) == (False, "LAST", "predict")
+
+
 def test_flags_and_parse_errors(parsed):
     assert parsed[5]["status"] == "clarify" and parsed[5]["off_topic"]
     assert parsed[6]["status"] == "greeting"
@@ -78,7 +83,7 @@ def test_missing_fields_in_order(parsed):
 def test_false_flags_and_bad_numbers(parsed):
     r = parsed[11]
     assert not r["off_topic"] and not r["greeting"] and not r["parse_error"]
-    assert r["lateral_length"] is None and r["total_proppant"] == 8e6 and r["reservoir"] is None
+    assert r["lateral_length"] is None and r["total_proppant"] == 6.93e6 and r["reservoir"] is None
     assert r["missing"] == ["DI Lateral Length (ft)", "Reservoir (category)"]
 
 

@@ -43,8 +43,8 @@ def first_known(value: str) -> Column:
     return F.min(F.when(v.isNotNull(), key))["v"]
 
 
-def well_aggregate(clean: DataFrame, min_months: int = 12) -> DataFrame:
-    """One row per well of the cleaned panel with a long enough history.
+def well_aggregate(clean: DataFrame, min_months: int = 12, below: int | None = None) -> DataFrame:
+    """One row per well of the cleaned panel with a long enough history, and one ``below`` a limit if given.
 
     Columns: the wide month cells, the nine statics, vintage_year and the
     largest month number.  Wells whose longest month is below ``min_months``
@@ -59,6 +59,8 @@ def well_aggregate(clean: DataFrame, min_months: int = 12) -> DataFrame:
         F.year(F.min(F.when(F.col("month_no") == 1.0, F.col("production_date")))).alias("vintage_year")
     )
     wells = clean.groupBy("well_id").agg(*aggs).where(F.col("_max_month") >= min_months)
+    if below is not None:
+        wells = wells.where(F.col("_max_month") < below)
     any_cell = F.lit(False)
     for m in MONTHS:
         any_cell = any_cell | F.col(f"oil_month_{m}").isNotNull() | F.col(f"gas_month_{m}").isNotNull()
@@ -111,6 +113,22 @@ def engineer_features(wells: DataFrame) -> DataFrame:
     ).select(*WELL_FEATURE_COLUMNS)
 
 
+def continue_months(wells: DataFrame, known: int = 12, keep: float = 0.85) -> DataFrame:
+    """Months after a well's last reported one, each estimated as ``keep`` times the month before.
+
+    Only the first ``known`` months are read; gaps between reported months stay.
+    """
+    cells = {}
+    for kind in ("oil", "gas"):
+        reported = [F.when(F.col(f"{kind}_month_{m}").isNotNull(), F.struct(F.lit(m).alias("m"), F.col(f"{kind}_month_{m}").alias("v")))
+                    for m in MONTHS[:known]]
+        last = F.greatest(*reported)
+        for m in MONTHS:
+            estimate = F.when(last["m"] < m, last["v"] * F.pow(F.lit(keep), m - last["m"]))
+            cells[f"{kind}_month_{m}"] = F.coalesce(estimate, F.col(f"{kind}_month_{m}")) if m <= known else estimate
+    return wells.withColumns(cells)
+
+
 def well_features(clean: DataFrame, min_months: int = 12) -> DataFrame:
     """The per-well feature table, before imputation, encoding and scaling."""
     return engineer_features(well_aggregate(clean, min_months))

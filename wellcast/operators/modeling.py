@@ -1,7 +1,7 @@
 """Training data, tree regressors and error metrics.
 
 Models learn ``ln(1 + cum_oil_12mo)`` from the 18 prepared features with
-MLlib's tree ensembles, trained on executors.  Predictions are turned back to
+MLlib's random forests or this library's boosted trees, trained on executors.  Predictions are turned back to
 barrels with ``exp(x) - 1`` before any metric.  The split is a seeded hash
 order of the well key, so it is reproducible for any partitioning, and its
 exact test size comes from a distributed global rank.
@@ -14,12 +14,14 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.ranking import exact_quantiles, global_row_rank
+from wellcast.operators.boosting import BoostedTrees, Boosting, BoostingParams
 from wellcast.schema import MODEL_FEATURES, TARGET
+from wellcast.storage import table_complete
 
 ALGORITHMS = ("random_forest", "gradient_boosting", "xgboost")
 
@@ -68,8 +70,6 @@ SWEEP_CONFIGS = [
 ]
 CONFIGS_BY_NAME = {c.name: c for c in SWEEP_CONFIGS}
 
-# Penalties of boosted trees that MLlib's GBT has no counterpart for.
-UNAPPLIED_PARAMS = ("reg_alpha", "reg_lambda")
 MAX_BINS = 64
 WELLS_PER_PARTITION = 50_000
 # Memory for split statistics in a task.  It decides how many nodes are grown together and so the fitted
@@ -99,30 +99,25 @@ def placed(data: DataFrame, wells: int) -> DataFrame:
     return data.repartition(training_partitions(wells), "well_id").sortWithinPartitions("well_id")
 
 
-def build_regressor(config: ModelConfig, features_col: str = "features", label_col: str = "label",
-                    memory_mb: int = TREE_MEMORY_MB):
-    algo = config.normalized_algorithm()
+def boosting_params(config: ModelConfig) -> BoostingParams:
+    """The configuration's settings by the names that either kind of boosting gives them."""
     p = config.params
-    seed = int(p.get("random_state", 42))
-    if algo == "random_forest":
-        return RandomForestRegressor(
-            featuresCol=features_col, labelCol=label_col,
-            numTrees=int(p.get("n_estimators", 100)),
-            maxDepth=int(p.get("max_depth", 5)),
-            minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
-            featureSubsetStrategy=_subset_strategy(p.get("max_features", "auto")),
-            maxBins=MAX_BINS, seed=seed, maxMemoryInMB=memory_mb,
-        )
-    leaf = p.get("min_child_weight", p.get("min_samples_leaf", 1))
-    return GBTRegressor(
-        featuresCol=features_col, labelCol=label_col,
-        maxIter=int(p.get("n_estimators", 100)),
-        stepSize=float(p.get("learning_rate", 0.1)),
-        maxDepth=int(p.get("max_depth", 3)),
-        minInstancesPerNode=int(leaf),
-        subsamplingRate=float(p.get("subsample", 1.0)),
-        featureSubsetStrategy=_subset_strategy(p.get("colsample_bytree")),
-        maxBins=MAX_BINS, seed=seed, maxMemoryInMB=memory_mb,
+    return BoostingParams(
+        rounds=int(p.get("n_estimators", 100)), rate=float(p.get("learning_rate", 0.1)), depth=int(p.get("max_depth", 3)),
+        least_child=float(p.get("min_child_weight", p.get("min_samples_leaf", 1))), subsample=float(p.get("subsample", 1.0)),
+        columns=float(p.get("colsample_bytree", 1.0)), alpha=float(p.get("reg_alpha", 0.0)),
+        reg_lambda=float(p.get("reg_lambda", 0.0)), seed=int(p.get("random_state", 42)))
+
+
+def build_forest(config: ModelConfig, memory_mb: int = TREE_MEMORY_MB) -> RandomForestRegressor:
+    p = config.params
+    return RandomForestRegressor(
+        featuresCol="features", labelCol="label",
+        numTrees=int(p.get("n_estimators", 100)),
+        maxDepth=int(p.get("max_depth", 5)),
+        minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
+        featureSubsetStrategy=_subset_strategy(p.get("max_features", "auto")),
+        maxBins=MAX_BINS, seed=int(p.get("random_state", 42)), maxMemoryInMB=memory_mb,
     )
 
 
@@ -135,24 +130,38 @@ def training_frame(prepared: DataFrame, features: list[str] = MODEL_FEATURES) ->
     )
 
 
-def build_pipeline(config: ModelConfig, features: list[str] = MODEL_FEATURES, memory_mb: int = TREE_MEMORY_MB) -> Pipeline:
+def build_pipeline(config: ModelConfig, features: list[str] = MODEL_FEATURES,
+                   memory_mb: int = TREE_MEMORY_MB) -> Pipeline | Boosting:
+    """What ``fit`` turns training rows into a model with."""
+    if config.normalized_algorithm() != "random_forest":
+        return Boosting(features, boosting_params(config))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, build_regressor(config, memory_mb=memory_mb)])
+    return Pipeline(stages=[assembler, build_forest(config, memory_mb)])
+
+
+def save_model(spark: SparkSession, model: PipelineModel | BoostedTrees, path: str) -> None:
+    if isinstance(model, BoostedTrees):
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel | BoostedTrees | None:
+    """The model stored whole at ``path``, if there is one."""
+    if table_complete(spark, f"{path}/features"):
+        return BoostedTrees.load(spark, path)
+    return PipelineModel.load(path) if table_complete(spark, f"{path}/metadata") else None
 
 
-def predict_barrels(model: PipelineModel, prepared: DataFrame) -> DataFrame:
-    """``well_id``, the target when present, and ``predicted`` = exp(model output) - 1."""
+def predict_barrels(model: PipelineModel | BoostedTrees, prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``well_id``, the target when present, ``keep`` and ``predicted`` = exp(model output) - 1."""
     scored = model.transform(prepared)
-    keep = ["well_id"] + ([TARGET] if TARGET in prepared.columns else [])
-    return scored.select(*keep, F.expm1(F.col("prediction")).alias("predicted"))
+    columns = ["well_id", *([TARGET] if TARGET in prepared.columns else []), *keep]
+    return scored.select(*columns, F.expm1(F.col("prediction")).alias("predicted"))
 
 
-def feature_importances(model: PipelineModel, names: list[str]) -> list[tuple[str, float]]:
-    reg = model.stages[-1]
-    imp = getattr(reg, "featureImportances", None)
-    if imp is None:
-        return []
-    values = imp.toArray().tolist()
+def feature_importances(model: PipelineModel | BoostedTrees, names: list[str]) -> list[tuple[str, float]]:
+    values = model.importances if isinstance(model, BoostedTrees) else model.stages[-1].featureImportances.toArray().tolist()
     return sorted(zip(names, values), key=lambda kv: (-kv[1], kv[0]))
 
 

@@ -92,11 +92,23 @@ def clean_reply(reply: Column) -> Column:
     return strip_ws(F.regexp_replace(reply, r"```(json)?", ""))
 
 
+def _parsed_json(rows: DataFrame, text: Column, *keep: str) -> DataFrame:
+    """``keep`` and ``_v``, the JSON value of ``text``; the last of repeated keys counts."""
+    conf, name = rows.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name)
+    conf.set(name, "true")  # read when the expression is analysed
+    try:
+        return rows.select(*keep, F.try_parse_json(text).alias("_v"))
+    finally:
+        conf.set(name, before)
+
+
 def parse_replies(requests: DataFrame, keep_extra: bool = True) -> DataFrame:
-    """Flags and typed fields of each request's reply (one row per request_id)."""
-    once = requests.dropDuplicates(["request_id"])
-    v = F.try_parse_json(clean_reply(F.col("reply")))
-    with_v = once.select("request_id", "message", v.alias("_v"))
+    """Flags and typed fields of each request's reply (one row per request_id).
+
+    A reply that is not strict JSON, such as one with a bare ``NaN``, is a parse error as a whole.
+    """
+    with_v = _parsed_json(requests.dropDuplicates(["request_id"]), clean_reply(F.col("reply")), "request_id", "message")
     vv = F.col("_v")
     is_object = _type(vv).startswith("OBJECT")
     parse_error = vv.isNull() | ~F.coalesce(is_object, F.lit(False))

@@ -3,7 +3,7 @@
 The run store lives under the shared ``wellcast`` folder of the input's
 fingerprint: a runs table in the same layout as a tracking store, an
 importances table, the shared split and one folder per run holding the fitted
-``PipelineModel`` and a copy of the preparation state it was trained with.
+model and a copy of the preparation state it was trained with.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,23 +125,23 @@ def read_importances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data: DataFrame,
-                experiment: str = EXPERIMENT) -> tuple[str, list]:
-    """Fit one configuration on the shared split, store the model and log the run."""
+                experiment: str = EXPERIMENT, features: list[str] = MODEL_FEATURES) -> tuple[str, list]:
+    """Fit one configuration to ``features`` on the shared split, store the model and log the run."""
     algo = config.normalized_algorithm()
     train = data.where(F.col("split") == "train")
     start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     t0 = time.perf_counter()
-    model = modeling.build_pipeline(config, memory_mb=modeling.TREE_MEMORY_MB).fit(train)
+    model = modeling.build_pipeline(config, features).fit(train)
     fit_seconds = time.perf_counter() - t0
-    scored = modeling.predict_barrels(model, data).join(data.select("well_id", "split"), "well_id")
+    scored = modeling.predict_barrels(model, data, keep=("split",))
     metrics_rows = modeling.regression_metrics(
         scored.withColumnRenamed(TARGET, "actual"), group_cols=["split"]
     ).collect()
     run_id = uuid.uuid4().hex
     mdir = model_dir(spark, source_dir, run_id)
-    model.write().overwrite().save(f"{mdir}/model")
+    modeling.save_model(spark, model, f"{mdir}/model")
     spark.read.parquet(prep_jobs.state_path(spark, source_dir)).write.mode("overwrite").parquet(f"{mdir}/state")
-    names = [FEATURE_DISPLAY_NAMES.get(c, c) for c in MODEL_FEATURES]
+    names = [FEATURE_DISPLAY_NAMES.get(c, c) for c in features]
     imps = modeling.feature_importances(model, names)
     if imps:
         _write_entry(spark.createDataFrame([(run_id, f, float(v)) for f, v in imps], IMPORTANCE_SCHEMA),
@@ -160,15 +159,11 @@ def fit_and_log(spark: SparkSession, source_dir: str, config: ModelConfig, data:
     fixed = {
         "test_size": TEST_SIZE, "random_state": SEED, "log_transform": True, "outlier_cap_pct": TRIM_P,
         "n_train": n_split.get("train", 0), "n_test": n_split.get("test", 0),
-        "n_features": len(MODEL_FEATURES), "algorithm": algo,
+        "n_features": len(features), "algorithm": algo,
         "features": ",".join(names), "tree_memory_mb": modeling.TREE_MEMORY_MB,
     }
     params = dict(config.params)
     params.update(fixed)
-    if algo == "xgboost":
-        for k in modeling.UNAPPLIED_PARAMS:
-            if k in config.params:
-                params[f"{k}_applied"] = False
     record = (
         run_id, experiment, "FINISHED", start, end, config.name, algo,
         _kv(params), metric_items, _kv({"model_name": config.name, "algorithm": algo,
@@ -230,19 +225,39 @@ def model_sweep(spark: SparkSession, source_dir: str, configs: list[ModelConfig]
     )
 
 
+def model_sweep_report(spark: SparkSession, source_dir: str, configs: list[ModelConfig] | None = None) -> DataFrame:
+    """Train every configuration and return what the run store then says about the runs."""
+    swept = model_sweep(spark, source_dir, configs)
+    logged = read_runs(spark, source_dir).join(swept.select("run_id", "is_best"), "run_id")
+    return logged.select(
+        "model_name", "algorithm", "run_id", runs.param("data_version", "tags").alias("data_version"),
+        F.array(*[F.lit(c) for c in MODEL_FEATURES]).alias("feature_list"),
+        *[runs.metric(f"test_{m}").alias(m) for m in ("mae", "rmse", "r2", "mape")], "is_best")
+
+
 def tag_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    tags = runs.tag_best_run(read_runs(spark, source_dir))
-    return storage.write_table(tags, _path(spark, source_dir, "run_tags"))
+    """Move the best-model tag to each experiment's best run, in the run's own record."""
+    current = read_runs(spark, source_dir)
+    tags = storage.write_table(runs.tag_best_run(current), _path(spark, source_dir, "run_tags"))
+    tagged = F.exists("tags", lambda t: t["key"] == runs.BEST_TAG)
+    moved = current.join(tags.select("run_id", "best_model"), "run_id").where(tagged != F.col("best_model"))
+    for record in moved.collect():  # at most two runs of each experiment
+        others = [t for t in record["tags"] if t["key"] != runs.BEST_TAG]
+        values = {**record.asDict(), "tags": others + [(runs.BEST_TAG, "true")] * record["best_model"]}
+        row = spark.createDataFrame([tuple(values[c] for c in RUN_SCHEMA.names)], RUN_SCHEMA)
+        _write_entry(row, runs_path(spark, source_dir), record["run_id"])
+    return tags
 
 
 # --- stored models -----------------------------------------------------------
 
 
-def load_model(spark: SparkSession, source_dir: str, run_id: str) -> PipelineModel:
-    path = f"{model_dir(spark, source_dir, run_id)}/model"
-    if not storage.table_complete(spark, f"{path}/metadata"):
+def load_model(spark: SparkSession, source_dir: str, run_id: str):
+    """The fitted model of a run."""
+    model = modeling.load_model(spark, f"{model_dir(spark, source_dir, run_id)}/model")
+    if model is None:
         raise runs.RunNotFoundError(f"no stored model for run {run_id!r}")
-    return PipelineModel.load(path)
+    return model
 
 
 def default_model_run(spark: SparkSession, source_dir: str, model_name: str = DEFAULT_MODEL) -> str:

@@ -8,7 +8,6 @@ keep their status with a null prediction.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ class ScoringContext:
     def __init__(self, spark: SparkSession, source_dir: str, run_id: str | None = None):
         self.run_id = run_id or model_jobs.default_model_run(spark, source_dir)
         mdir = model_jobs.model_dir(spark, source_dir, self.run_id)
-        self.model = PipelineModel.load(f"{mdir}/model")
+        self.model = model_jobs.load_model(spark, source_dir, self.run_id)
         state_table = storage.reliable_checkpoint(spark.read.parquet(f"{mdir}/state"))
         self.state = transforms.PreparationState.from_table(state_table)
 
