@@ -62,6 +62,39 @@ def test_marked_parts_that_hold_the_article_stay(spark):
         assert r.text == f"{title}A longer made up text, number {n}\nand its second part {n}{n}", r.url
 
 
+def test_every_layout_of_a_host_gives_its_story(spark):
+    def story(n):
+        return f"<h1>Title {n}</h1><p>A longer made up text, number {n}, goes on here</p><p>and ends {n}{n}</p>"
+
+    menu, box = "<div class=top><a>Home</a> <a>News</a></div>", "<div class=box>Call us any day</div>"
+    card = "<article class=card>Read {0} next</article>"
+    layouts = {
+        "teasers.test": [f"<main>{{0}}{card}</main>", f"<main>{{0}}{card}{card}{card}</main>", f"<main>{{0}}{card}</main>"],
+        "mixed.test": [f"{menu}<div class=story>{{0}}</div>{box}"] * 3 + [f"{menu}<article>{{0}}</article>{box}"],
+        "two.test": [f"{menu}<div class=story>{{0}}</div>{box}"] * 2 + [f"{menu}<div class=report>{{0}}</div>{box}"] * 2}
+    rows = []
+    for host, pages in layouts.items():
+        for page in pages:
+            n = len(rows)
+            html = page.replace("Read {0}", f"Read {n}").replace("{0}", story(n))
+            rows.append((n, f"http://{host}/{n}", f"<body>{html}</body>"))
+    for order in (rows, rows[::-1]):
+        pages = spark.createDataFrame(order, "page_id long, url string, html string").coalesce(1)
+        for r in html_extraction.main_texts(pages).collect():
+            n = r.page_id
+            assert r.text == f"Title {n}\nA longer made up text, number {n}, goes on here\nand ends {n}{n}", r.url
+
+
+def test_very_long_mixed_pages_are_aligned():
+    draw = random.Random(2)
+    tags = ["p", "h2", "ul", "pre", "div", "section", "table", "blockquote"]
+    one, two = ("<article>" + "".join(f"<{t}>text {i}</{t}>" for i, t in enumerate(draw.choices(tags, k=20_000))) + "</article>"
+                for _ in range(2))
+    wrapper = html_extraction.align(html_extraction.learn(one), html_extraction.learn(two))
+    keys = json.dumps(html_extraction.template_keys(wrapper))
+    assert html_extraction.main_text(one, keys).count("\n") == 19_999
+
+
 def test_wrappers_fold_repeats_and_mark_what_is_optional():
     one, two = (html_extraction.learn(f"<ul>{'<li>x' * n}</ul>{more}") for n, more in ((2, ""), (5, "<p>end</p>")))
     wrapper = html_extraction.align(one, two)

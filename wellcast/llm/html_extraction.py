@@ -9,9 +9,10 @@ one host mostly share a template, so their streams are aligned one after another
 * tokens that only one side has become optional;
 * neighbours of one kind become a repeated group.
 
-Streams are balanced, so alignment goes level by level.  The wrapper shows which part
-of the template holds the article: its ``article`` or ``main`` element, or else the
-innermost part with most of the text that changes from page to page.
+Streams are balanced, so alignment goes level by level.  Texts that stay the same in the
+wrapper are the host's template.  Each page is then read by itself, so one host may have
+several layouts: the article is its ``article`` or ``main`` element, whichever has most of
+the text that is not template, or else the innermost part with most of that text.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from __future__ import annotations
 import html
 import json
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import Any
+from zlib import crc32
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -100,12 +104,14 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
         yield ">", opened.pop(), False
 
 
-# A wrapper is a list of parts.  A part is {"label", "parts"} with "text" (the constant text, or None for a slot),
-# "size" (characters seen in texts that change), "maybe" (optional) and "many" (repeated).
+# A wrapper is a list of parts.  A part is {"label", "parts"}, with "maybe" (optional) and "many" (repeated).  Texts
+# also have "text" (None for a slot), "size" (characters that are not template), "keys" (place and text, hashed, of what
+# all pages have there) and "pages" (how many were compared).
 
-def learn(page: str) -> list[dict[str, Any]]:
-    """The wrapper of a single page, repeats folded."""
+def learn(page: str, template: frozenset[int] = frozenset()) -> list[dict[str, Any]]:
+    """The wrapper of a single page, repeats folded; ``template`` holds the keys of texts known to be template."""
     levels: list[list[dict[str, Any]]] = [[]]
+    places = [0]
     skipped = 0
     for kind, value, aside in tokens(page):
         if kind == "<":
@@ -115,23 +121,31 @@ def learn(page: str) -> list[dict[str, Any]]:
                 part = {"label": value, "parts": []}
                 levels[-1].append(part)
                 levels.append(part["parts"])
+                places.append(crc32(value.encode(), places[-1]))
         elif kind == ">":
             if skipped:
                 skipped -= 1
             else:
                 levels.pop()
+                places.pop()
                 levels[-1][-1]["parts"] = fold(levels[-1][-1]["parts"])
         elif kind == "#" and not skipped and value.strip():
             text = " ".join(value.split())
-            levels[-1].append({"label": "#", "parts": [], "text": text if len(text) < 80 else None, "size": len(text)})
+            key = crc32(text.encode("utf-8", "surrogatepass"), places[-1])
+            levels[-1].append({"label": "#", "parts": [], "text": text if len(text) < 80 else None,
+                               "size": 0 if key in template else len(text), "keys": [key], "pages": 1})
     return fold(levels[0])
 
 
-def _join(a: dict[str, Any], b: dict[str, Any]) -> dict[str, Any]:
-    out = {"label": a["label"], "parts": align(a["parts"], b["parts"])}
+def _join(a: dict[str, Any], b: dict[str, Any], across: bool = False) -> dict[str, Any]:
+    """One part for both, which are of one page or, ``across``, of different pages."""
+    out = {"label": a["label"], "parts": align(a["parts"], b["parts"], across)}
     if a["label"] == "#":
         out["text"] = a["text"] if a["text"] == b["text"] else None
         out["size"] = a["size"] + b["size"]
+        keys = set(a["keys"]) & set(b["keys"]) if across else {*a["keys"], *b["keys"]}
+        out["keys"] = sorted(keys)
+        out["pages"] = a["pages"] + b["pages"] if across else max(a["pages"], b["pages"])
     for mark in ("maybe", "many"):
         if a.get(mark) or b.get(mark):
             out[mark] = True
@@ -162,34 +176,57 @@ def fold(parts: list[dict[str, Any]]) -> list[dict[str, Any]]:
     return out
 
 
-def align(a: list[dict[str, Any]], b: list[dict[str, Any]]) -> list[dict[str, Any]]:
-    """The shortest wrapper for both: a longest common run of labels, all else optional."""
-    longest = np.zeros((len(a) + 1, len(b) + 1), int)
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            same = a[i]["label"] == b[j]["label"]
-            longest[i, j] = longest[i + 1, j + 1] + 1 if same else max(longest[i + 1, j], longest[i, j + 1])
+def _pairs(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Places of equal labels in both lists, ascending in each.
+
+    Labels shared at both ends are paired first.  Between them the n-th occurrences of
+    a label belong together, and the longest ascending run of such pairs is kept, so
+    the cost is about that of sorting.
+    """
+    start = 0
+    while start < min(len(a), len(b)) and a[start] == b[start]:
+        start += 1
+    end = 0
+    while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    there: dict[str, list[int]] = defaultdict(list)
+    for j in range(len(b) - end - 1, start - 1, -1):
+        there[b[j]].append(j)
+    pairs = [(i, there[a[i]].pop()) for i in range(start, len(a) - end) if there.get(a[i])]
+    lasts: list[int] = []
+    at: list[int] = []
+    before: list[int] = []
+    for n, (_, j) in enumerate(pairs):
+        k = bisect_left(lasts, j)
+        lasts[k:k + 1], at[k:k + 1] = [j], [n]
+        before.append(at[k - 1] if k else -1)
+    middle = []
+    n = at[-1] if at else -1
+    while n >= 0:
+        middle.append(pairs[n])
+        n = before[n]
+    return [(i, i) for i in range(start)] + middle[::-1] + [(len(a) - k, len(b) - k) for k in range(end, 0, -1)]
+
+
+def align(a: list[dict[str, Any]], b: list[dict[str, Any]], across: bool = True) -> list[dict[str, Any]]:
+    """A wrapper for both: parts that pair up are joined, all others are optional."""
     out, i, j = [], 0, 0
-    while i < len(a) or j < len(b):
-        if i < len(a) and j < len(b) and a[i]["label"] == b[j]["label"]:
-            out.append(_join(a[i], b[j]))
-            i, j = i + 1, j + 1
-        elif j == len(b) or i < len(a) and longest[i + 1, j] >= longest[i, j + 1]:
-            out.append(a[i] | {"maybe": True})
-            i += 1
-        else:
-            out.append(b[j] | {"maybe": True})
-            j += 1
+    for x, y in [*_pairs([p["label"] for p in a], [p["label"] for p in b]), (len(a), len(b))]:
+        out += [p | {"maybe": True} for p in (*a[i:x], *b[j:y])]
+        if x < len(a):
+            out.append(_join(a[x], b[y], across))
+        i, j = x + 1, y + 1
     return fold(out)
 
 
-def _weight(part: dict[str, Any]) -> int:
-    own = part["size"] if part["label"] == "#" and part["text"] is None else 0
-    return own + sum(map(_weight, part["parts"]))
+def template_keys(wrapper: list[dict[str, Any]]) -> list[int]:
+    """Keys of the texts that all of the host's pages share where they have the part."""
+    found = [k for p in wrapper if p.get("pages", 0) > 1 for k in p["keys"]]
+    return sorted({*found, *(k for p in wrapper for k in template_keys(p["parts"]))})
 
 
-def _size(part: dict[str, Any]) -> int:
-    return part.get("size", 0) + sum(map(_size, part["parts"]))
+def _weight(part: dict[str, Any]) -> int:
+    return part.get("size", 0) + sum(map(_weight, part["parts"]))
 
 
 def _holds_article(part: dict[str, Any]) -> bool:
@@ -204,13 +241,12 @@ def _new_heading(part: dict[str, Any]) -> bool:
 def without_asides(wrapper: list[dict[str, Any]]) -> tuple[list[dict[str, Any]], list[list[str]], list[list[str]]]:
     """``wrapper`` without the marked parts that lie beside the article.
 
-    A marked part stays if it holds the article's element or at least half of the text
-    that changes (of all text, where none does).  Also returns the paths of the marked
+    A marked part stays if it holds the article's element or at least half of the
+    weight.  Also returns the paths of the marked
     parts that stay, and of those that go but have a heading that changes from page to
     page, which is the article's title.
     """
-    weigh = _weight if any(map(_weight, wrapper)) else _size
-    total = sum(map(weigh, wrapper))
+    total = sum(map(_weight, wrapper))
     kept: list[list[str]] = []
     titled: list[list[str]] = []
 
@@ -219,7 +255,7 @@ def without_asides(wrapper: list[dict[str, Any]]) -> tuple[list[dict[str, Any]],
         for part in parts:
             path = above if part["label"].startswith(GROUP) else [*above, part["label"]]
             if _marked(part["label"]):
-                if not (_holds_article(part) or 0 < total <= 2 * weigh(part)):
+                if not (_holds_article(part) or 0 < total <= 2 * _weight(part)):
                     if "header" in part["label"].split(" ") and _new_heading(part):
                         titled.append(path)
                     continue
@@ -231,30 +267,55 @@ def without_asides(wrapper: list[dict[str, Any]]) -> tuple[list[dict[str, Any]],
 
 
 def article_path(wrapper: list[dict[str, Any]]) -> list[str]:
-    """Labels from the root to the part that holds the article; empty for the whole page."""
+    """Labels from the root to the part that holds the article; empty for the whole page.
+
+    An ``article`` or ``main`` element is taken if it has at least half of the text that
+    is not template, an ``article`` before the ``main`` around it.
+    """
+    total = sum(map(_weight, wrapper))
+    best: dict[str, tuple[int, list[str]]] = {}
+    level = [([p["label"]], p) for p in wrapper]
+    while level:
+        for path, part in level:
+            tag = part["label"].split(" ")[0]
+            if tag in MAIN and _weight(part) > best.get(tag, (-1, []))[0]:
+                best[tag] = _weight(part), [label for label in path if not label.startswith(GROUP)]
+        level = [([*path, p["label"]], p) for path, part in level for p in part["parts"]]
     for tag in MAIN:
-        level = [([p["label"]], p) for p in wrapper]
-        while level:
-            for path, part in level:
-                if part["label"].split(" ")[0] == tag:
-                    return [label for label in path if not label.startswith(GROUP)]
-            level = [([*path, p["label"]], p) for path, part in level for p in part["parts"]]
+        if tag in best and 2 * best[tag][0] >= total:
+            return best[tag][1]
     path: list[str] = []
     while wrapper and (total := sum(map(_weight, wrapper))):
-        best = max(wrapper, key=_weight)
-        if best["label"] == "#" or best.get("many") or 10 * _weight(best) < 7 * total:
+        top = max(wrapper, key=_weight)
+        if top["label"] == "#" or top.get("many") or 10 * _weight(top) < 7 * total:
             break
-        path.append(best["label"])
-        wrapper = best["parts"]
+        path.append(top["label"])
+        wrapper = top["parts"]
     return path
 
 
+@lru_cache(maxsize=256)
+def _known(template: str | None) -> frozenset[int]:
+    return frozenset(json.loads(template or "[]"))
+
+
+def main_text(page: str, template: str | None = None) -> str:
+    """The article's text in one page, given the JSON list of its host's ``template_keys``."""
+    wrapper = learn(page, _known(template))
+    if template and not any(map(_weight, wrapper)):  # copies of one page: nothing tells the article from the template
+        wrapper = learn(page)
+    wrapper, kept, titled = without_asides(wrapper)
+    return extract(page, article_path(wrapper), kept, titled)
+
+
 def extract(page: str, path: list[str], kept: Sequence[list[str]] = (), titled: Sequence[list[str]] = ()) -> str:
     """The blocks of text under ``path``, or under any article or the whole page where it is missing.
 
     Marked parts are left out, except those at the paths ``kept`` and the headings of
-    those at ``titled``.
+    those at ``titled``.  Where the path does not lead to an ``article`` element, those
+    inside it are teasers and are left out too.
     """
+    teasers = bool(path) and not any(label.split(" ")[0] == "article" for label in path)
     blocks: dict[str, list[str]] = {"path": [], "main": [], "page": []}
     words: list[str] = []
     opened: list[tuple[str, bool]] = []  # of each open element: its label and whether it lies beside the article
@@ -280,6 +341,7 @@ def extract(page: str, path: list[str], kept: Sequence[list[str]] = (), titled:
             close_block()
         if kind == "<":
             title = tag == "header" and inside > 0
+            aside = aside or teasers and tag == "article" and matched == len(path)
             if aside and not skipped and tag not in ASIDE and _marked(value):
                 here = [*(label for label, _ in opened), value]
                 aside = tag == "header" or here not in kept
@@ -362,24 +424,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
     without a url count as one host.
     """
 
-    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column("wrapper").to_pylist():
-                wrapper, kept, titled = without_asides(json.loads(text))
-                found.append(json.dumps([article_path(wrapper), kept, titled]))
-            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "path": pa.array(found, pa.string())})
+            found = [json.dumps(template_keys(json.loads(text))) for text in batch.column("wrapper").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "template": pa.array(found, pa.string())})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract(page or "", *json.loads(path or "[[]]")) for page, path in zip(
-                batch.column("html").to_pylist(), batch.column("path").to_pylist())]
+            texts = [main_text(page or "", template) for page, template in zip(
+                batch.column("html").to_pylist(), batch.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"])
 
-    known = stored(wrappers(pages).mapInArrow(paths, "host string, path string"))
+    known = stored(wrappers(pages).mapInArrow(keys, "host string, template string"))
     host = F.lower(F.regexp_replace(F.coalesce("url", F.lit("")), r"(?is)^[a-z][a-z0-9+.-]*://|[/?#].*$", ""))
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host")).join(
-        known, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+        known, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         cut, "page_id long, url string, text string")
