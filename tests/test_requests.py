@@ -15,7 +15,7 @@ REPLIES = {
        '"Gross Perforated Interval": 6900, "Reservoir": "SAGE CREEK LIME", "DI Landing Zone": "THREE RAVENS"}',
     2: '{"DI Lateral Length": 11200, "Total Proppant": 9100000, "Reservoir": "AMBER SAND"}',
     3: '{"Reservoir": "  grey heron shale\u00a0", "Total Proppant": 5125000, "DI Lateral Length": 6480}',
-    4: '{"DI Lateral Length": 9000, "Total Proppant": 8000000, "Reservoir": "X", "rig": "Rig 7"}',
+    4: '{"pad": ["north", 4], "Reservoir": "Q2", "Total Proppant": 10460000, "DI Lateral Length": 12050}',
     5: '{"off_topic": true}',
     6: '{"greeting": true}',
     7: "Sure! It sounds like a lateral of about 7k feet.",
