@@ -85,14 +85,22 @@ def test_every_layout_of_a_host_gives_its_story(spark):
             assert r.text == f"Title {n}\nA longer made up text, number {n}, goes on here\nand ends {n}{n}", r.url
 
 
+def test_a_short_article_beside_a_long_advert(spark):
+    page = "<body><div class=ad>Words of a long advert that changes, {0}{0}{0}</div><article><h1>T{0}</h1>{1}</article></body>"
+    rows = [(i, "http://a.test/", page.format(i, "" if i == 3 else f"<p>{'long made up story ' * 9}{i}</p>")) for i in range(5)]
+    got = {r.page_id: r.text for r in html_extraction.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "T3" and got[1].startswith("T1\nlong made up")
+
+
 def test_very_long_mixed_pages_are_aligned():
     draw = random.Random(2)
     tags = ["p", "h2", "ul", "pre", "div", "section", "table", "blockquote"]
     one, two = ("<article>" + "".join(f"<{t}>text {i}</{t}>" for i, t in enumerate(draw.choices(tags, k=20_000))) + "</article>"
                 for _ in range(2))
     wrapper = html_extraction.align(html_extraction.learn(one), html_extraction.learn(two))
-    keys = json.dumps(html_extraction.template_keys(wrapper))
-    assert html_extraction.main_text(one, keys).count("\n") == 19_999
+    known = html_extraction.summary(wrapper)
+    assert html_extraction.main_text(one, known).count("\n") == 19_999
 
 
 def test_wrappers_fold_repeats_and_mark_what_is_optional():

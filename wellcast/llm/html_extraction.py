@@ -225,6 +225,14 @@ def template_keys(wrapper: list[dict[str, Any]]) -> list[int]:
     return sorted({*found, *(k for p in wrapper for k in template_keys(p["parts"]))})
 
 
+def summary(wrapper: list[dict[str, Any]]) -> str:
+    """What single pages need of their host's wrapper, as JSON: its template, and the marked parts that hold articles."""
+    def changing(parts: list[dict[str, Any]]) -> list[dict[str, Any]]:
+        return [p | {"parts": changing(p["parts"])} | ({"size": 0} if p.get("pages", 0) > 1 and p["keys"] else {}) for p in parts]
+
+    return json.dumps([template_keys(wrapper), without_asides(changing(wrapper))[1]])
+
+
 def _weight(part: dict[str, Any]) -> int:
     return part.get("size", 0) + sum(map(_weight, part["parts"]))
 
@@ -238,15 +246,15 @@ def _new_heading(part: dict[str, Any]) -> bool:
     return any(p["label"].split(" ")[0] in HEADINGS and _weight(p) > 0 or _new_heading(p) for p in part["parts"])
 
 
-def without_asides(wrapper: list[dict[str, Any]]) -> tuple[list[dict[str, Any]], list[list[str]], list[list[str]]]:
+def without_asides(wrapper: list[dict[str, Any]], host: Sequence[list[str]] = ()) -> tuple[list[dict[str, Any]], list[list[str]], list[list[str]]]:
     """``wrapper`` without the marked parts that lie beside the article.
 
-    A marked part stays if it holds the article's element or at least half of the
-    weight.  Also returns the paths of the marked
+    A marked part stays if it holds the article's element, if its path is in ``host``, or
+    if it has at least half of the weight and there is no article's element.  Also returns the paths of the marked
     parts that stay, and of those that go but have a heading that changes from page to
     page, which is the article's title.
     """
-    total = sum(map(_weight, wrapper))
+    total = 0 if _holds_article({"parts": wrapper}) else sum(map(_weight, wrapper))
     kept: list[list[str]] = []
     titled: list[list[str]] = []
 
@@ -255,7 +263,7 @@ def without_asides(wrapper: list[dict[str, Any]]) -> tuple[list[dict[str, Any]],
         for part in parts:
             path = above if part["label"].startswith(GROUP) else [*above, part["label"]]
             if _marked(part["label"]):
-                if not (_holds_article(part) or 0 < total <= 2 * _weight(part)):
+                if not (_holds_article(part) or path in host or 0 < total <= 2 * _weight(part)):
                     if "header" in part["label"].split(" ") and _new_heading(part):
                         titled.append(path)
                     continue
@@ -295,16 +303,18 @@ def article_path(wrapper: list[dict[str, Any]]) -> list[str]:
 
 
 @lru_cache(maxsize=256)
-def _known(template: str | None) -> frozenset[int]:
-    return frozenset(json.loads(template or "[]"))
+def _known(host: str | None) -> tuple[frozenset[int], list[list[str]]]:
+    keys, kept = json.loads(host or "[[], []]")
+    return frozenset(keys), kept
 
 
-def main_text(page: str, template: str | None = None) -> str:
-    """The article's text in one page, given the JSON list of its host's ``template_keys``."""
-    wrapper = learn(page, _known(template))
+def main_text(page: str, host: str | None = None) -> str:
+    """The article's text in one page, given the ``summary`` of its host's wrapper."""
+    template, marked = _known(host)
+    wrapper = learn(page, template)
     if template and not any(map(_weight, wrapper)):  # copies of one page: nothing tells the article from the template
         wrapper = learn(page)
-    wrapper, kept, titled = without_asides(wrapper)
+    wrapper, kept, titled = without_asides(wrapper, marked)
     return extract(page, article_path(wrapper), kept, titled)
 
 
@@ -424,21 +434,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
     without a url count as one host.
     """
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [json.dumps(template_keys(json.loads(text))) for text in batch.column("wrapper").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "template": pa.array(found, pa.string())})
+            found = [summary(json.loads(text)) for text in batch.column("wrapper").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "summary": pa.array(found, pa.string())})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", template) for page, template in zip(
-                batch.column("html").to_pylist(), batch.column("template").to_pylist())]
+            texts = [main_text(page or "", known) for page, known in zip(
+                batch.column("html").to_pylist(), batch.column("summary").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"])
 
-    known = stored(wrappers(pages).mapInArrow(keys, "host string, template string"))
+    known = stored(wrappers(pages).mapInArrow(summaries, "host string, summary string"))
     host = F.lower(F.regexp_replace(F.coalesce("url", F.lit("")), r"(?is)^[a-z][a-z0-9+.-]*://|[/?#].*$", ""))
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host")).join(
-        known, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+        known, "host", "left").select("page_id", "url", "html", "summary").mapInArrow(
         cut, "page_id long, url string, text string")
