@@ -7,7 +7,7 @@ token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.llm import bpe_codec, decontamination, line_dedup, quality_classifier, simhash_dedup
@@ -20,8 +20,23 @@ def _named(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``.
+
+    A document without an id gets a negative one from its text, so that copies share
+    it.  Of rows that repeat an id, the one whose text has the least hash stays.
+    """
+    own = -1 - F.shiftrightunsigned(F.xxhash64("text"), 1)
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", own))
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    return stored(docs.withColumn("place", place).where("place = 1").select(*docs.columns))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, each once."""
+    docs = one_row_each(docs)
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     return _named(docs, quality_classifier.quality_scores(docs, labels).where(F.col("score") >= KEPT_QUALITY))
 
