@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from wellcast.functions.ranking import approx_quantiles, exact_quantiles, global_row_rank
+from wellcast.functions.ranking import approx_quantiles, bracketed_values, exact_quantiles, global_row_rank
 
 
 @pytest.mark.parametrize("parts", [1, 3, 8])
@@ -53,3 +54,27 @@ def test_approx_quantiles_within_rank_error(spark):
     r = approx_quantiles(df, "v", {"m": 0.5}).collect()[0]
     assert abs(r["m"] - 4999.5) <= 0.01 * 10000
     assert r["n"] == 10000
+
+
+def test_large_groups_sort_only_values_near_the_wanted_ranks(spark):
+    rng = np.random.default_rng(11)
+    groups = {"spread": rng.lognormal(size=40_000), "heaped": np.repeat(rng.normal(size=40), 1_000),
+              "small": rng.normal(size=200)}
+    df = spark.createDataFrame(
+        pd.DataFrame([(g, v) for g, vs in groups.items() for v in vs], columns=["g", "v"])).repartition(7)
+    probs = {"p0": 0.0, "q1": 0.25, "near": 0.2505, "med": 0.5, "p99": 0.99, "p1": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    for g, vs in groups.items():
+        assert got[g]["n"] == len(vs)
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(vs, p)), rel=1e-12)
+    spread = df.where("g = 'spread'")
+    assert exact_quantiles(spread, "v", {"m": 0.5}).first()["m"] == pytest.approx(np.median(groups["spread"]), rel=1e-12)
+    assert bracketed_values(spread, "v", [0.5]).distinct().count() < 40_000 * 0.005
+    assert bracketed_values(df, "v", [0.5], ["g"]).where("g = 'small'").distinct().count() == 200
+
+
+def test_approx_quantiles_of_small_groups_are_exact(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 5.0), (None, 9.0), (None, 10.0)], "g string, v double")
+    got = {r["g"]: (r["n"], r["m"]) for r in approx_quantiles(df, "v", {"m": 0.5}, ["g"]).collect()}
+    assert got == {"a": (2, 1.5), None: (3, 9.0)}

@@ -5,8 +5,10 @@ and a window without a partition runs in a single task.  Both break down when
 one group (or the whole table) holds billions of rows.  The helpers here rank
 by a range-partitioned sort instead:
 
-1. (quantiles only) values are pre-counted per ``(group, value)``, so a value
-   repeated a billion times is one row;
+1. (quantiles only) a mergeable sketch brackets every wanted rank, and values
+   outside the brackets are only counted, so a sort sees a small share of the
+   values; the rest are pre-counted per ``(group, value)``, so a value repeated
+   a billion times is one row;
 2. the rows are range-partitioned and sorted on ``(group, value)``; each row
    is tagged with its partition and its position inside the partition, and the
    result is checkpointed so the partition assignment is fixed;
@@ -26,6 +28,10 @@ from pyspark.sql import functions as F
 
 from wellcast.storage import reliable_checkpoint
 
+SKETCH_ACCURACY = 10_000
+BRACKET = 0.002  # share of the values on each side of a wanted rank that are sorted
+SMALL_GROUP = 10_000
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -128,6 +134,38 @@ def weighted_positions(
     )
 
 
+def bracketed_values(
+    df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Group and value columns, values far from every wanted quantile moved to a common one.
+
+    The sketch's ranks are wrong by at most n / ``SKETCH_ACCURACY``, a twentieth of
+    ``BRACKET``, so each wanted rank lies inside its bracket.  A value between two
+    brackets takes the upper edge of the lower one, and one below all takes the
+    least value: order and counts stay as they were at every wanted position.
+    Groups of fewer than ``SMALL_GROUP`` values keep them all.
+    """
+    g = list(group_cols)
+    values = df.where(F.col(value_col).isNotNull()).select(*g, value_col)
+    wanted = sorted(set(probs))
+    cuts = [cut for p in wanted for cut in (max(p - BRACKET, 0.0), min(p + BRACKET, 1.0))]
+    edges = values.groupBy(*[F.col(c).alias(f"_e_{c}") for c in g]).agg(
+        F.count(F.lit(1)).alias("_size"), F.min(value_col).alias("_least"),
+        F.percentile_approx(value_col, cuts, SKETCH_ACCURACY).alias("_cuts"),
+    )
+    v = F.col(value_col)
+    if g:
+        same = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in g]
+        values = values.join(edges, same)
+        size, moved, cut = F.col("_size"), F.col("_least"), [F.col("_cuts")[i] for i in range(len(cuts))]
+    else:
+        row = edges.first()
+        size, moved, cut = F.lit(row["_size"]), F.lit(row["_least"]), [F.lit(c) for c in row["_cuts"] or cuts]
+    for low, high in zip(cut[::2], cut[1::2]):
+        moved = F.when(v >= low, F.least(v, high)).otherwise(moved)
+    return values.select(*g, F.when(size < SMALL_GROUP, v).otherwise(moved).alias(value_col))
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
@@ -143,7 +181,8 @@ def exact_quantiles(
     absent.
     """
     g = list(group_cols)
-    pos = weighted_positions(df, value_col, g, num_partitions)
+    near = bracketed_values(df, value_col, list(probs.values()), g)
+    pos = weighted_positions(near, value_col, g, num_partitions)
     v = F.col(value_col)
     start = F.col("_start")
     end = F.col("_start") + F.col("_w")
@@ -169,13 +208,23 @@ def approx_quantiles(
     value_col: str,
     probs: Mapping[str, float],
     group_cols: Sequence[str] = (),
-    accuracy: int = 10000,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Quantiles from Spark's mergeable sketch: rank error at most n / accuracy."""
-    g = list(group_cols)
+    """Quantiles from Spark's mergeable sketch: rank error at most n / accuracy.
+
+    Groups of fewer than ``SMALL_GROUP`` values, where one rank is a large share, are
+    answered exactly, with interpolation.
+    """
     names = list(probs)
-    arr = F.percentile_approx(value_col, [float(probs[k]) for k in names], accuracy)
-    agg = df.where(F.col(value_col).isNotNull()).groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"), arr.alias("_q")
-    )
-    return agg.select(*g, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
+    wanted = [float(probs[k]) for k in names]
+    g = list(group_cols) or ["_all"]
+    values = df.where(F.col(value_col).isNotNull())
+    if not group_cols:
+        values = values.withColumn("_all", F.lit(0))
+    n = F.count(F.lit(1)).alias("n")
+    sketched = values.groupBy(*g).agg(n, F.percentile_approx(value_col, wanted, accuracy).alias("_q"))
+    small = sketched.where(F.col("n") < SMALL_GROUP).select(*[F.col(c).alias(f"_s_{c}") for c in g])
+    few = values.join(small, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in g], "left_semi")
+    exact = few.groupBy(*g).agg(n, F.percentile(value_col, wanted).alias("_q"))
+    both = sketched.where(F.col("n") >= SMALL_GROUP).unionByName(exact)
+    return both.select(*group_cols, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])

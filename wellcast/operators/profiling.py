@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellcast.functions.ranking import approx_quantiles, exact_quantiles
+from wellcast.functions.ranking import approx_quantiles, exact_quantiles, global_row_rank
 from wellcast.functions.text import is_missing
 
 
@@ -82,24 +82,17 @@ def top_missing_columns(profile: DataFrame, k: int = 20, marker_pct: float = 50.
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Rows repeating an earlier identical row (null equals null, NaN equals NaN).
 
-    Exact, in two steps: first only a 64-bit hash of each row is shuffled;
-    then the full rows of hash groups holding more than one row (the repeats
-    and any hash collisions) are grouped on every column.
+    Copies are counted before the shuffle, so a row repeated very often meets itself
+    as one row of each partition.
     """
-    cols = [F.col(c) for c in df.columns]
-    hashed = df.withColumn("_h", F.xxhash64(*cols, *[F.col(c).isNull() for c in df.columns]))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_k"))
-    shared = per_hash.where(F.col("_k") > 1).select("_h")
-    candidates = hashed.join(shared, "_h", "left_semi")
-    repeats = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k")).agg(
-        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("duplicate_rows")
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
+    total = copies.agg(
+        F.coalesce(F.sum("_k"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("duplicate_rows"),
     )
-    total = per_hash.agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("n_rows"))
-    n = total.collect()[0]["n_rows"]
-    return repeats.select(
-        F.lit(n).cast("long").alias("n_rows"),
-        F.col("duplicate_rows").cast("long").alias("duplicate_rows"),
-        F.try_divide(F.col("duplicate_rows") * 100.0, F.lit(n)).alias("duplicate_pct"),
+    return total.select(
+        "n_rows", "duplicate_rows",
+        F.try_divide(F.col("duplicate_rows") * 100.0, F.col("n_rows")).alias("duplicate_pct"),
     )
 
 
@@ -207,10 +200,12 @@ def categorical_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, col: str, k: int | None = 15, include_null: bool = False) -> DataFrame:
     rows = df if include_null else df.where(F.col(col).isNotNull())
     counts = rows.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
-    if k is not None:
-        ordered = ordered.limit(k)
-    return ordered.select(
+    if k is None:
+        keyed = counts.withColumns({"_fewer": -F.col("n"), "_none": F.col("value").isNull()})
+        ranked = global_row_rank(keyed, ["_fewer", "_none", "value"], "rank")
+        return ranked.select(F.col("rank").cast("int"), "value", F.col("n").cast("long"))
+    most = counts.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last()).limit(k)
+    return most.select(
         _rank([F.col("n").desc(), F.col("value").asc_nulls_last()]).alias("rank"),
         "value",
         F.col("n").cast("long").alias("n"),

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast import storage
 from wellcast.functions.text import company_name
 from wellcast.operators import cleaning, cohort_stats, features, profiling
+from wellcast.plans import panel_jobs
 from wellcast.schema import PANEL_DOUBLE_COLUMNS, PANEL_TEXT_COLUMNS, VOLUME_COLUMNS
 from wellcast.sources import tables
 
@@ -23,7 +25,11 @@ def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.first_year_cohort(_panel(spark, source_dir))
+    """The stored cohort of these inputs; it is built from the panel where there is none."""
+    path = storage.table_path(spark, source_dir, "cohort")
+    if storage.table_complete(spark, path):
+        return spark.read.parquet(path)
+    return panel_jobs.first_year_cohort_table(spark, source_dir)
 
 
 def _valid_volume_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,7 +138,7 @@ def reservoir_ranking(
 def cohort_by_operator(spark: SparkSession, source_dir: str, min_wells: int = 30, k: int = 15) -> DataFrame:
     """Operators ranked by median first-year oil, whatever the spelling of their names."""
     panel = _panel(spark, source_dir).withColumn("operator", company_name("operator"))
-    wells = features.cohort_with_years(panel, statics=["operator"])
+    wells = storage.reliable_checkpoint(features.cohort_with_years(panel, statics=["operator"]))
     return cohort_stats.target_ranking(wells, "operator", min_wells, k)
 
 
@@ -141,7 +147,7 @@ def landing_zone_box(spark: SparkSession, source_dir: str, min_wells: int = 20)
 
 
 def vintage_trend(spark: SparkSession, source_dir: str, first: int = 2005, last: int = 2024) -> DataFrame:
-    years = features.cohort_with_years(_panel(spark, source_dir))
+    years = storage.reliable_checkpoint(features.cohort_with_years(_panel(spark, source_dir)))
     return cohort_stats.vintage_trend(years, first, last)
 
 
