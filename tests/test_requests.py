@@ -139,8 +139,9 @@ def test_extractor_reads_documented_phrasings(spark):
         4: "What is the price of crude today?",
     }
     reqs = spark.createDataFrame([(k, t, "s", m, None) for k, m in msgs.items()], REQUEST_SCHEMA)
-    out = {r["request_id"]: r for r in rq.extract_fields(
-        reqs, ["SAGE CREEK LIME", "MIDDLE KESTREL", "THREE RAVENS", "UPPER (A", "C+"]).collect()}
+    names = spark.createDataFrame(
+        [(n,) for n in ("SAGE CREEK LIME", "MIDDLE KESTREL", "THREE RAVENS", "UPPER (A", "C+")], "name string")
+    out = {r["request_id"]: r for r in rq.extract_fields(reqs, names).collect()}
     assert (out[1]["lateral_length"], out[1]["total_proppant"], out[1]["total_fluid"], out[1]["perf_interval"]) == (
         8550.0, 4.1e6, 72500.0, 8122.0)
     assert out[1]["reservoir"] == "SAGE CREEK LIME" and out[1]["landing_zone"] == "THREE RAVENS"
@@ -165,3 +166,14 @@ def test_caller_extractor_fills_replies(spark):
     routed = {r["request_id"]: r["status"] for r in rq.route(rq.parse_replies(
         rq.replies_from_extractor(reqs, extractor))).collect()}
     assert routed == {1: "predict", 2: "greeting"}
+
+
+def test_longest_of_many_names_is_found(spark):
+    # Made-up formation names.
+    names = spark.range(100_000).selectExpr("concat('LAYER ', id) name").union(
+        spark.createDataFrame([("HERON",), ("LOWER HERON",), ("LOWER HERON SHALE",), ("C+",), ("",), (None,)], "name string"))
+    texts = {1: "Heron or the lower heron?", 2: "layer 99999, then Layer 7", 3: "herons", 4: "into the C+.", 5: "", 6: None,
+             7: "c " * 3000 + "lower-heron shale"}
+    got = rq.named_in(spark.createDataFrame(list(texts.items()), "id long, text string"), "id", "text", names)
+    assert {r["id"]: r["name"] for r in got.collect()} == {
+        1: "LOWER HERON", 2: "LAYER 99999", 4: "C+", 7: "LOWER HERON SHALE"}

@@ -10,7 +10,7 @@ are scored independently of each other.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,31 +108,25 @@ def parse_replies(requests: DataFrame, keep_extra: bool = True) -> DataFrame:
 
     A reply that is not strict JSON, such as one with a bare ``NaN``, is a parse error as a whole.
     """
-    with_v = _parsed_json(requests.dropDuplicates(["request_id"]), clean_reply(F.col("reply")), "request_id", "message")
-    vv = F.col("_v")
-    is_object = _type(vv).startswith("OBJECT")
-    parse_error = vv.isNull() | ~F.coalesce(is_object, F.lit(False))
-    off_topic = ~parse_error & truthy(_field(vv, "off_topic"))
-    greeting = ~parse_error & ~off_topic & truthy(_field(vv, "greeting"))
-    usable = ~parse_error & ~off_topic & ~greeting
-    cols = [
-        "request_id",
-        parse_error.alias("parse_error"),
-        off_topic.alias("off_topic"),
-        greeting.alias("greeting"),
-    ]
-    for key, name in NUMERIC_FIELDS.items():
-        if name.startswith("oil_month"):
-            continue
-        cols.append(F.when(usable, number(_field(vv, key))).alias(name))
-    for key, name in TEXT_FIELDS.items():
-        cols.append(F.when(usable, category(_field(vv, key))).alias(name))
-    for m in (1, 2, 3):
-        cols.append(F.when(usable, number(_field(vv, f"oil_month_{m}"))).alias(f"oil_month_{m}"))
+    with_v = _parsed_json(requests, clean_reply(F.col("reply")), "request_id", "message")
+    v = F.col("_v")
+    numbers = dict(NUMERIC_FIELDS)
     if keep_extra:
-        cols += [F.when(usable, number(_field(vv, k))).alias(f"_given_{k}") for k in DERIVED_FIELDS]
-        cols.append("message")
-    return with_v.select(*cols)
+        numbers |= {k: f"_given_{k}" for k in DERIVED_FIELDS}
+    is_object = F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
+    read = with_v.select(
+        "request_id", "message", (~is_object).alias("parse_error"),
+        *[(is_object & truthy(_field(v, flag))).alias(flag) for flag in ("off_topic", "greeting")],
+        F.transform(F.array(*[_field(v, key) for key in numbers]), number).alias("_numbers"),
+        *[category(_field(v, key)).alias(name) for key, name in TEXT_FIELDS.items()],
+    ).withColumn("greeting", F.col("greeting") & ~F.col("off_topic"))
+    usable = ~F.col("parse_error") & ~F.col("off_topic") & ~F.col("greeting")
+    fields = {name: F.col("_numbers")[i] for i, name in enumerate(numbers.values())}
+    fields |= {name: F.col(name) for name in TEXT_FIELDS.values()}
+    extra = [name for name in fields if name not in PARSED_COLUMNS]
+    typed = read.withColumns({name: F.when(usable, value) for name, value in fields.items()})
+    # Copies go last: later filters then stop here instead of parsing again.
+    return typed.select(*PARSED_COLUMNS, *extra, *(["message"] if keep_extra else [])).dropDuplicates(["request_id"])
 
 
 def parsed_view(parsed: DataFrame) -> DataFrame:
@@ -195,8 +189,9 @@ def request_features(
     moments: dict[str, tuple[float | None, float | None]],
     vocab: DataFrame,
     fill: str = "zero",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The 18 scaled and encoded model features of each ready request.
+    """The 18 scaled and encoded model features of each ready request, after the ``keep`` columns.
 
     A numeric feature neither supplied nor derived is 0.0 before scaling, or
     the stored median with ``fill="median"``.  Vintage year and gas-oil ratio
@@ -206,7 +201,7 @@ def request_features(
     supplied = {c: F.col(c) for c in NUMERIC_FEATURES if c in ready.columns}
     supplied.pop("vintage_year", None)
     supplied.pop("avg_gor_12mo", None)
-    cols = [F.col("request_id")]
+    cols = [F.col(c) for c in ("request_id", *keep)]
     for c in NUMERIC_FEATURES:
         default = F.lit(0.0)
         if fill == "median" and medians.get(c) is not None:
@@ -225,10 +220,10 @@ def request_features(
     for c, expr in labels.items():
         cols.append(norm(expr).alias(f"_lab_{c}"))
     out = ready.select(*cols).select(
-        "request_id", *NUMERIC_FEATURES, *[F.col(f"_lab_{c}").alias(c) for c in labels]
+        "request_id", *keep, *NUMERIC_FEATURES, *[F.col(f"_lab_{c}").alias(c) for c in labels]
     )
     out = transforms.encode_labels(out, vocab, list(labels), transforms.unknown_codes(vocab))
-    return out.select("request_id", *NUMERIC_FEATURES, *labels.keys())
+    return out.select("request_id", *keep, *NUMERIC_FEATURES, *labels.keys())
 
 
 # ---------------------------------------------------------------------------
@@ -275,15 +270,45 @@ def _num(text: Column, pattern: str, idx: int = 1) -> Column:
     return F.when(s != "", F.regexp_replace(s, ",", "").try_cast("double"))
 
 
-def extract_fields(requests: DataFrame, reservoirs: list[str]) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.upper(text), r"[^\p{L}\p{N}+&#]+"), "")
+
+
+def named_in(texts: DataFrame, key: str, text: str, names: DataFrame) -> DataFrame:
+    """``key`` and the ``name`` of ``names`` that its text holds as whole words.
+
+    The name of most words wins, then the one that comes first.  Every run of words is
+    joined with the names, whose number is not limited; texts without a name are absent.
+    """
+    known = names.select("name", _words(F.col("name")).alias("_w")).where(F.size("_w") > 0)
+    known = known.groupBy(F.array_join("_w", " ").alias("_run")).agg(
+        F.min("name").alias("name"), F.max(F.size("_w")).alias("_n"))
+    longest = known.agg(F.max("_n")).first()[0] or 1
+    words = texts.select(key, _words(F.col(text)).alias("_w")).where(F.size("_w") > 0)
+    w = F.col("_w")
+
+    def runs(n: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(w) - n + 1), lambda at: F.struct(
+            at.alias("_at"), F.array_join(F.slice(w, at, n), " ").alias("_run")))
+
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.size(w)))
+    found = words.select(key, F.inline(F.flatten(F.transform(lengths, runs)))).join(known, "_run")
+    return found.groupBy(key).agg(F.max_by("name", F.struct("_n", -F.col("_at"))).alias("name"))
+
+
+def extract_fields(requests: DataFrame, reservoirs: DataFrame) -> DataFrame:
     """Nine well fields and greeting / off-topic flags read from the free text.
 
     Million-pound proppant (``MM`` or ``million``) is converted to pounds.
-    Reservoir names are matched against ``reservoirs`` (case-insensitive,
-    longest first); the landing zone is the name after "landing in".
+    The reservoir is the longest ``name`` of ``reservoirs`` in the text; the landing
+    zone is the name after "landing in".
     """
-    once = requests.dropDuplicates(["request_id"])
+    landing = r"(?i)landing in (?:the )?[A-Za-z][A-Za-z ]*"
+    once = requests.dropDuplicates(["request_id"]).withColumn(
+        "_body", F.regexp_replace(F.coalesce("message", F.lit("")), landing, " . "))
+    once = once.join(named_in(once, "request_id", "_body", reservoirs), "request_id", "left")
     msg = F.coalesce(F.col("message"), F.lit(""))
+    reservoir = F.col("name")
     lateral = F.coalesce(
         _num(msg, rf"(?i){_NUM}\s*(?:ft|foot|feet)?\s*lateral"),
         _num(msg, rf"(?i)lateral\s+(?:of\s+)?{_NUM}"),
@@ -295,14 +320,6 @@ def extract_fields(requests: DataFrame, reservoirs: list[str]) -> DataFrame:
     perf = _num(msg, rf"(?i){_NUM}\s*(?:ft|feet)\s+perforated")
     zone_txt = F.regexp_extract(msg, r"(?i)landing in (?:the )?([A-Za-z][A-Za-z ]*[A-Za-z])", 1)
     zone = F.when(zone_txt != "", norm(zone_txt))
-    body = F.regexp_replace(msg, r"(?i)landing in (?:the )?[A-Za-z][A-Za-z ]*", " ")
-    names = sorted({r for r in reservoirs if r}, key=lambda s: (-len(s), s))
-    if names:
-        alternation = "|".join(re.escape(n) for n in names)
-        res_txt = F.regexp_extract(F.upper(body), rf"(?<!\w)({alternation})(?!\w)", 1)
-        reservoir = F.when(res_txt != "", res_txt)
-    else:
-        reservoir = F.lit(None).cast("string")
     months3 = rf"(?i)first three months came in at {_NUM},?\s+{_NUM},?\s+(?:and\s+)?{_NUM}"
     m1 = F.coalesce(_num(msg, months3, 1), _num(msg, rf"(?i)month one was {_NUM}"))
     m2 = _num(msg, months3, 2)

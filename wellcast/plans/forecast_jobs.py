@@ -118,7 +118,7 @@ def predrill_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     context = request_jobs.ScoringContext(spark, source_dir, run_id)
     parsed = requests.parse_replies(tables.read_requests(spark, source_dir))
     routed = storage.reliable_checkpoint(requests.route(parsed).where("status = 'predict'"))
-    rows = request_jobs.ready_features(context, routed, fill="median").select("request_id", *DESIGN_FEATURES)
+    rows = request_jobs.ready_features(context.state, routed, fill="median").select("request_id", *DESIGN_FEATURES)
     predicted = context.model.transform(rows).select("request_id", F.expm1("prediction").alias("prediction_bbl"))
     return routed.select("request_id", "lateral_length", "total_proppant", "reservoir").join(predicted, "request_id")
 

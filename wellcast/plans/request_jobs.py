@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from wellcast import storage
 from wellcast.functions.text import norm
-from wellcast.operators import cohort_stats, features, requests, runs, transforms
-from wellcast.plans import model_jobs
-from wellcast.schema import MODEL_FEATURES
+from wellcast.operators import requests, runs, transforms
+from wellcast.plans import exploration_jobs, model_jobs, prep_jobs
 from wellcast.sources import tables
 
 SCORED_COLUMNS = ["request_id", "status", "missing", "prediction_bbl", "prediction_kbbl"]
@@ -49,29 +48,33 @@ class ScoringContext:
         self.state = transforms.PreparationState.from_table(state_table)
 
 
-def ready_features(ctx: ScoringContext, routed: DataFrame, fill: str = "zero") -> DataFrame:
+def ready_features(state: transforms.PreparationState, routed: DataFrame, fill: str = "zero") -> DataFrame:
     ready = requests.derive_early(routed.where(F.col("status") == "predict"))
-    return requests.request_features(ready, ctx.state.medians, ctx.state.moments, ctx.state.vocabularies, fill)
+    return requests.request_features(ready, state.medians, state.moments, state.vocabularies, fill)
 
 
 def build_request_features(spark: SparkSession, source_dir: str, fill: str = "zero") -> DataFrame:
-    ctx = ScoringContext(spark, source_dir)
-    return ready_features(ctx, requests.route(_parsed(spark, source_dir)), fill)
+    state = prep_jobs.stored_state(spark, source_dir)
+    return ready_features(state, requests.route(_parsed(spark, source_dir)), fill)
+
+
+def _scored(ctx: ScoringContext, derived: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns and prediction of routed requests; only those ready to predict get one.
+
+    All requests pass through the model, so none has to be joined back.
+    """
+    state = ctx.state
+    vectors = requests.request_features(derived, state.medians, state.moments, state.vocabularies,
+                                        keep=["status", "missing", *keep])
+    barrels = F.when(F.col("status") == "predict", F.expm1("prediction"))
+    return ctx.model.transform(vectors).select(
+        "request_id", "status", "missing", barrels.alias("prediction_bbl"),
+        (barrels / 1000.0).alias("prediction_kbbl"), *keep)
 
 
 def score(ctx: ScoringContext, request_rows: DataFrame) -> DataFrame:
     """Status, missing fields and prediction for every request in ``request_rows``."""
-    routed = requests.route(requests.parse_replies(request_rows))
-    vectors = ready_features(ctx, routed)
-    predicted = ctx.model.transform(vectors.select("request_id", *MODEL_FEATURES)).select(
-        "request_id", F.expm1(F.col("prediction")).alias("prediction_bbl")
-    )
-    out = routed.select("request_id", "status", "missing").join(predicted, "request_id", "left")
-    return out.select(
-        "request_id", "status", "missing",
-        F.when(F.col("status") == "predict", F.col("prediction_bbl")).alias("prediction_bbl"),
-        F.when(F.col("status") == "predict", F.col("prediction_bbl") / 1000.0).alias("prediction_kbbl"),
-    )
+    return _scored(ctx, requests.derive_early(requests.route(requests.parse_replies(request_rows))))
 
 
 def score_requests(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
@@ -85,10 +88,7 @@ def score_requests(spark: SparkSession, source_dir: str, run_id: str | None = No
 def explanation_context(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Facts behind each prediction: fields, derived values, top features and benchmarks."""
     ctx = ScoringContext(spark, source_dir, run_id)
-    reqs = tables.read_requests(spark, source_dir)
-    parsed = requests.parse_replies(reqs)
-    derived = requests.derive_early(parsed)
-    scored = score(ctx, reqs).where(F.col("status") == "predict")
+    routed = requests.route(_parsed(spark, source_dir)).where(F.col("status") == "predict")
     imps = model_jobs.read_importances(spark, source_dir).where(F.col("run_id") == ctx.run_id)
     top3 = [r["feature"] for r in runs.top_features(imps, 3).orderBy("rank").collect()]
     bench = stored_benchmarks(spark, source_dir).collect()[0]
@@ -98,9 +98,8 @@ def explanation_context(spark: SparkSession, source_dir: str, run_id: str | None
     derived_only = F.to_json(F.struct(*[
         F.when(F.col(f"_given_{k}").isNull(), F.col(k)).alias(k) for k in requests.DERIVED_FIELDS
     ]))
-    facts = derived.select("request_id", supplied.alias("supplied"), derived_only.alias("derived"))
-    out = scored.join(facts, "request_id", "left")
-    return out.select(
+    facts = requests.derive_early(routed).withColumns({"supplied": supplied, "derived": derived_only})
+    return _scored(ctx, facts, "supplied", "derived").select(
         "request_id", "prediction_bbl", "prediction_kbbl", "supplied", "derived",
         F.array(*[F.lit(f) for f in top3]).cast("array<string>").alias("top_features"),
         *[F.lit(bench[k]).cast("double").alias(k) for k in ("p25", "p50", "p75", "p90", "mean", "max")],
@@ -112,8 +111,7 @@ def stored_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     path = storage.table_path(spark, source_dir, "cohort_benchmarks")
     if storage.table_complete(spark, path):
         return spark.read.parquet(path)
-    cohort = features.first_year_cohort(tables.read_panel(spark, source_dir))
-    return storage.write_table(cohort_stats.cohort_benchmarks(cohort), path)
+    return storage.write_table(exploration_jobs.cohort_benchmarks(spark, source_dir), path)
 
 
 def response_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,13 +120,8 @@ def response_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_request_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Well fields read straight from the message text, reservoirs matched to the panel's names."""
-    # One row per distinct reservoir name of the panel (a handful of formations).
-    names = (
-        tables.read_panel(spark, source_dir)
-        .select(norm("reservoir").alias("r")).where(F.col("r").isNotNull() & (F.col("r") != "")).distinct()
-        .collect()
-    )
-    return requests.extract_fields(tables.read_requests(spark, source_dir), [r["r"] for r in names])
+    names = tables.read_panel(spark, source_dir).select(norm("reservoir").alias("name")).where("name <> ''").distinct()
+    return requests.extract_fields(tables.read_requests(spark, source_dir), names)
 
 
 __all__ = [
