@@ -53,6 +53,28 @@ def test_equal_designs_get_equal_forecasts(spark, sf001):
     assert logged.select(runs.param("n_features").alias("n")).first().n == "6"
 
 
+def test_the_best_of_all_designs_is_marked_once(spark, sf001):
+    planned = {r["request_id"]: r["prediction_bbl"] for r in _rows(forecast_jobs.predrill_forecast(spark, sf001))}
+    run = model_jobs.read_runs(spark, sf001).where("experiment = 'predrill'").orderBy("start_time", ascending=False).first()
+    rows = _rows(forecast_jobs.rank_completion_designs(spark, sf001, run_id=run.run_id))
+    assert len(rows) == 25 * len(planned)
+    best = {r["request_id"]: r for r in rows if r["is_best"]}
+    assert sum(r["is_best"] for r in rows) == len(best) == len(planned)
+    for r in rows:
+        top = best[r["request_id"]]
+        assert (-r["prediction_bbl"], r["proppant_factor"], r["fluid_factor"]) >= (
+            -top["prediction_bbl"], top["proppant_factor"], top["fluid_factor"])
+        assert r["gain_bbl"] == pytest.approx(r["prediction_bbl"] - planned[r["request_id"]])
+    fewer = forecast_jobs.rank_completion_designs(spark, sf001, factors=[2.0], run_id=run.run_id)
+    assert fewer.where("is_best and gain_bbl is not null").count() == fewer.count() == len(planned)
+
+
+def test_curves_are_stored_for_wells_with_a_year_of_months(spark, sf001):
+    rows = _rows(forecast_jobs.fit_decline_curves(spark, sf001))
+    assert rows and all(r["n"] >= 12 and 0 <= r["di"] <= 1 and 0 <= r["b"] <= 2 for r in rows)
+    assert all(math.isfinite(r[c]) for r in rows for c in ("qi", "rmse", "oil_360mo"))
+
+
 def test_drift_has_a_row_for_each_numeric_feature(spark, sf001):
     rows = _rows(forecast_jobs.feature_drift(spark, sf001))
     assert len(rows) == 14 and all(r["shifted"] == (r["shift"] is not None and abs(r["shift"]) > 0.5) for r in rows)

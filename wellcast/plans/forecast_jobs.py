@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast import storage
 from wellcast.functions.ranking import exact_quantiles
-from wellcast.operators import cleaning, drift, features, modeling, requests, transforms
+from wellcast.operators import cleaning, decline, drift, features, modeling, requests, transforms
 from wellcast.operators.modeling import CONFIGS_BY_NAME, ModelConfig
 from wellcast.plans import model_jobs, prep_jobs, request_jobs
 from wellcast.schema import TARGET
@@ -107,20 +109,69 @@ def vintage_backtest(spark: SparkSession, source_dir: str, cut: int = 2018,
     return scored.groupBy("vintage_year").agg(*modeling.metric_columns(), naive)
 
 
-def predrill_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First-year oil of each planned well in the request log, from its design alone.
-
-    The run is logged as experiment ``predrill`` with its features and test metrics.
-    """
+def _design_model(spark: SparkSession, source_dir: str) -> request_jobs.ScoringContext:
+    """A model of completion design alone, logged as experiment ``predrill`` with its features and test metrics."""
     config = ModelConfig("design_boosting", "gradient_boosting", RANGE_CONFIG.params)
     run_id, _ = model_jobs.fit_and_log(
         spark, source_dir, config, model_jobs.training_data(spark, source_dir), "predrill", DESIGN_FEATURES)
-    context = request_jobs.ScoringContext(spark, source_dir, run_id)
+    return request_jobs.ScoringContext(spark, source_dir, run_id)
+
+
+def _planned_wells(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = requests.parse_replies(tables.read_requests(spark, source_dir))
-    routed = storage.reliable_checkpoint(requests.route(parsed).where("status = 'predict'"))
-    rows = request_jobs.ready_features(context.state, routed, fill="median").select("request_id", *DESIGN_FEATURES)
-    predicted = context.model.transform(rows).select("request_id", F.expm1("prediction").alias("prediction_bbl"))
-    return routed.select("request_id", "lateral_length", "total_proppant", "reservoir").join(predicted, "request_id")
+    return storage.reliable_checkpoint(requests.route(parsed).where("status = 'predict'"))
+
+
+def _predict_designs(context: request_jobs.ScoringContext, designs: DataFrame, *keep: str) -> DataFrame:
+    """``request_id``, the ``keep`` columns and predicted barrels of each design."""
+    state = context.state
+    rows = requests.request_features(
+        requests.derive_early(designs), state.medians, state.moments, state.vocabularies, "median", keep)
+    return context.model.transform(rows.select("request_id", *keep, *DESIGN_FEATURES)).select(
+        "request_id", *keep, F.expm1("prediction").alias("prediction_bbl"))
+
+
+def predrill_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-year oil of each planned well in the request log, from its design alone."""
+    planned = _planned_wells(spark, source_dir)
+    predicted = _predict_designs(_design_model(spark, source_dir), planned)
+    return planned.select("request_id", "lateral_length", "total_proppant", "reservoir").join(predicted, "request_id")
+
+
+def rank_completion_designs(
+    spark: SparkSession, source_dir: str, factors: Sequence[float] = (0.5, 0.75, 1.0, 1.25, 1.5),
+    run_id: str | None = None,
+) -> DataFrame:
+    """Each planned well under smaller and larger proppant and fluid volumes, the best design marked.
+
+    ``gain_bbl`` is the difference from the design as planned.  ``run_id`` names a
+    stored design model; without one a new model is fitted.
+    """
+    context = request_jobs.ScoringContext(spark, source_dir, run_id) if run_id else _design_model(spark, source_dir)
+    scales = F.array(*[F.lit(float(f)) for f in sorted({*factors, 1.0})])
+    usual_fluid = F.lit(context.state.medians.get("total_fluid"))
+    designs = (
+        _planned_wells(spark, source_dir)
+        .withColumn("proppant_factor", F.explode(scales)).withColumn("fluid_factor", F.explode(scales))
+        .withColumn("total_proppant", F.col("total_proppant") * F.col("proppant_factor"))
+        .withColumn("total_fluid", F.coalesce("total_fluid", usual_fluid) * F.col("fluid_factor"))
+        .withColumns({"proppant": F.col("total_proppant"), "fluid": F.col("total_fluid")}))
+    predicted = _predict_designs(context, designs, "proppant_factor", "fluid_factor", "proppant", "fluid")
+    oil, pair = F.col("prediction_bbl"), ["proppant_factor", "fluid_factor"]
+    request = Window.partitionBy("request_id")  # one row for each pair of factors
+    planned = F.max(F.when((F.col(pair[0]) == 1) & (F.col(pair[1]) == 1), oil)).over(request)
+    ranked = predicted.select(
+        "request_id", *pair, F.col("proppant").alias("total_proppant"), F.col("fluid").alias("total_fluid"), oil,
+        (oil - planned).alias("gain_bbl"))
+    asked = [F.col(c).isin([float(f) for f in factors]) for c in pair]
+    return ranked.where(asked[0] & asked[1]).withColumn(
+        "is_best", F.row_number().over(request.orderBy(oil.desc(), *pair)) == 1)
+
+
+def fit_decline_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The decline curve of every well with a year of production and its yield in 30 years, written as a table."""
+    rows = cleaning.clean_panel(tables.read_panel(spark, source_dir))
+    return _write(decline.decline_curves(rows), source_dir, "decline_curves")
 
 
 def feature_drift(spark: SparkSession, source_dir: str, split_year: int = 2018, threshold: float = 0.5) -> DataFrame:
