@@ -9,11 +9,15 @@ which is deterministic whatever the partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellcast.operators.cleaning import exploration_rows, fill_landing_zone
-from wellcast.schema import COMPLETION_COLUMNS, STATIC_COLUMNS, WELL_FEATURE_COLUMNS
+from wellcast.schema import COMPLETION_COLUMNS, STATIC_COLUMNS, TARGET, WELL_FEATURE_COLUMNS
 
 MONTHS = list(range(1, 13))
 WIDE_COLUMNS = (
@@ -164,3 +168,26 @@ def cohort_with_years(panel: DataFrame, min_rows: int = 12, statics: list[str] =
 
 def first_year_cohort(panel: DataFrame, min_rows: int = 12) -> DataFrame:
     return cohort_with_years(panel, min_rows).select(*COHORT_COLUMNS)
+
+
+def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Wells that are new, removed or changed between two tables of well features.
+
+    Numbers within a relative 1e-9 are equal, and so are nulls.
+    """
+    def differs(c: str) -> Column:
+        a, b = F.col(f"a.{c}"), F.col(f"b.{c}")
+        same = a.eqNullSafe(b)
+        if isinstance(before.schema[c].dataType, T.DoubleType):
+            same = same | F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+        return ~same
+
+    different = [differs(c) for c in before.columns if c != "well_id"]
+    change = (
+        F.when(F.col("b.well_id").isNull(), "new").when(F.col("a.well_id").isNull(), "removed")
+        .when(reduce(or_, different), "changed"))
+    both = before.alias("b").join(after.alias("a"), F.col("a.well_id") == F.col("b.well_id"), "full")
+    return both.select(
+        F.coalesce("a.well_id", "b.well_id").alias("well_id"), change.alias("change"),
+        F.col(f"b.{TARGET}").alias(f"{TARGET}_before"), F.col(f"a.{TARGET}").alias(f"{TARGET}_after"),
+    ).where(F.col("change").isNotNull())

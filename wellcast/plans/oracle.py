@@ -8,6 +8,8 @@ results.  They restate the rules plainly and are not used by the jobs.
 
 from __future__ import annotations
 
+from wellcast.schema import WELL_FEATURE_COLUMNS
+
 _WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _STRIP = rf"^{_WS}+|{_WS}+$"
 
@@ -119,6 +121,34 @@ CURRENT_PANEL_SQL = (
     f"max(reported_at) AS reported_at FROM p GROUP BY {_REPORTED}) SELECT " + ", ".join(_ALL) + " FROM c"
 )
 
+_CURRENT_ROWS = CURRENT_PANEL_SQL[len(f"WITH {PANEL_CTE}, "):]
+
+PRODUCTION_REPORT_SQL = (
+    f"WITH {PANEL_CTE}, cur AS (WITH {_CURRENT_ROWS}), {CLEAN_CTE.replace('FROM p ', 'FROM cur ')}, "
+    "d AS (SELECT *, CAST(date_trunc('month', production_date) AS DATE) AS month FROM clean WHERE production_date IS NOT NULL), "
+    "l AS (SELECT *, 'basin' AS level, 'ALL' AS name FROM d "
+    f"UNION ALL SELECT *, 'county', coalesce({_norm('county')}, 'UNKNOWN') FROM d "
+    f"UNION ALL SELECT *, 'reservoir', coalesce({_norm('reservoir')}, 'UNKNOWN') FROM d "
+    "UNION ALL SELECT *, 'operator', coalesce(trim(regexp_replace(replace(upper(operator), ',', ''), "
+    f"'{_WS}+', ' ', 'g')), 'UNKNOWN') FROM d), "
+    "g AS (SELECT month, level, name, count(DISTINCT well_id) AS wells, coalesce(sum(oil), 0) AS oil, "
+    "coalesce(sum(gas), 0) AS gas, coalesce(sum(water), 0) AS water FROM l GROUP BY ALL) "
+    "SELECT g.month, g.level, g.name, g.wells, g.oil, g.gas, g.water, g.oil / nullif(b.oil, 0) AS oil_share, "
+    "y.oil AS oil_year_ago FROM g JOIN g b ON b.month = g.month AND b.level = 'basin' "
+    "LEFT JOIN g y ON y.level = g.level AND y.name = g.name AND y.month = g.month - INTERVAL 12 MONTH"
+)
+
+_HEADER = ["reservoir", "landing_zone", "county", "total_proppant", "total_fluid", "perf_interval", "lateral_length"]
+MERGE_WELL_HEADERS_SQL = (
+    f"WITH {PANEL_CTE}, f AS (SELECT * REPLACE (CASE WHEN regexp_full_match(well_id, '[0-9]{{2}}-[0-9]{{3}}-[0-9]{{5}}') "
+    "THEN well_id || '-00-00' ELSE well_id END AS well_id) FROM p), h AS (SELECT well_id, "
+    + ", ".join(f"first({c} ORDER BY month_no NULLS LAST, reported_at, {c}) FILTER ({c} IS NOT NULL) AS h_{c}" for c in _HEADER)
+    + " FROM f WHERE well_id <> '96-000-00000-00-00' GROUP BY well_id), m AS (SELECT f.* REPLACE ("
+    + ", ".join(f"coalesce({c}, h_{c}) AS {c}" for c in _HEADER)
+    + ") FROM f LEFT JOIN h USING (well_id)) SELECT * REPLACE (coalesce(oil_per_perf_ft, CASE WHEN perf_interval > 0 "
+    "AND well_id <> '96-000-00000-00-00' THEN oil / perf_interval END) AS oil_per_perf_ft) FROM m"
+)
+
 RESTATEMENT_AUDIT_SQL = (
     f"WITH {PANEL_CTE} SELECT well_id, production_date, count(*) AS reports, count(DISTINCT oil) AS distinct_oil, "
     "first(oil ORDER BY reported_at, oil NULLS FIRST) AS first_oil, "
@@ -160,6 +190,21 @@ MONTHLY_WIDE_TABLE_SQL = (
 
 WELL_FEATURE_TABLE_SQL = f"WITH {PANEL_CTE}, {FEATURES_CTE} SELECT * FROM feat"
 
+_EARLIER = WELL_FEATURE_TABLE_SQL.replace("FROM well_months)", "FROM well_months WHERE reported_at < TIMESTAMP '2020-01-01')")
+_NUMBERS = [c for c in WELL_FEATURE_COLUMNS if c not in ("well_id", "reservoir", "landing_zone", "production_type",
+                                                         "well_status", "operator")]
+_TEXTS = ["reservoir", "landing_zone", "production_type", "well_status", "operator"]
+_DIFFERENT = " OR ".join(
+    [f"a.{c} IS DISTINCT FROM b.{c}" for c in _TEXTS]
+    + [f"coalesce(abs(a.{c} - b.{c}) > 1e-9 * greatest(abs(a.{c}), abs(b.{c})), (a.{c} IS NULL) <> (b.{c} IS NULL))"
+       for c in _NUMBERS])
+APPLY_MONTHLY_DELIVERY_SQL = (
+    f"WITH b AS ({_EARLIER}), a AS ({WELL_FEATURE_TABLE_SQL}), c AS (SELECT coalesce(a.well_id, b.well_id) AS well_id, "
+    "CASE WHEN b.well_id IS NULL THEN 'new' WHEN a.well_id IS NULL THEN 'removed' "
+    f"WHEN {_DIFFERENT} THEN 'changed' END AS change, b.cum_oil_12mo AS cum_oil_12mo_before, "
+    "a.cum_oil_12mo AS cum_oil_12mo_after FROM a FULL JOIN b ON a.well_id = b.well_id) SELECT * FROM c WHERE change IS NOT NULL"
+)
+
 DATASET_OVERVIEW_SQL = (
     "SELECT count(*) AS n_rows, CAST(21 AS INTEGER) AS n_columns, count(DISTINCT well_id) AS n_wells, "
     "min(production_date) AS first_date, max(production_date) AS last_date FROM well_months"
@@ -726,6 +771,8 @@ def oracle_queries() -> dict[str, str]:
         "clean_panel": CLEAN_PANEL_SQL,
         "ingest_monthly_export": INGEST_MONTHLY_EXPORT_SQL,
         "current_panel": CURRENT_PANEL_SQL,
+        "production_report": PRODUCTION_REPORT_SQL,
+        "merge_well_headers": MERGE_WELL_HEADERS_SQL,
         "cohort_by_operator": COHORT_BY_OPERATOR_SQL,
         "preview_rows": PREVIEW_ROWS_SQL,
         "restatement_audit": RESTATEMENT_AUDIT_SQL,
@@ -733,6 +780,7 @@ def oracle_queries() -> dict[str, str]:
         "first_year_cohort": FIRST_YEAR_COHORT_SQL,
         "monthly_wide_table": MONTHLY_WIDE_TABLE_SQL,
         "well_feature_table": WELL_FEATURE_TABLE_SQL,
+        "apply_monthly_delivery": APPLY_MONTHLY_DELIVERY_SQL,
         "dataset_overview": DATASET_OVERVIEW_SQL,
         "null_profile": NULL_PROFILE_SQL,
         "top_missing_columns": TOP_MISSING_COLUMNS_SQL,

@@ -10,10 +10,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellcast import storage
 from wellcast.functions.text import nan_to_null
-from wellcast.operators import cleaning, features
+from wellcast.operators import cleaning, features, reports
 from wellcast.schema import PANEL_DOUBLE_COLUMNS
 from wellcast.sources import tables
 
@@ -47,6 +48,25 @@ def current_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.write_table(cleaning.latest_reports(panel), tables.table_file(folder, "well_months"))
 
 
+def merge_well_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel with rows under short well numbers back at their well and gaps filled from its header.
+
+    The headers are written as table ``well_headers`` and the panel as that of a folder
+    of its own (``storage.table_path(spark, source_dir, "merged")``), which every panel job accepts as its source.
+    """
+    panel = reports.full_well_ids(tables.read_panel_raw(spark, source_dir))
+    headers = storage.write_table(reports.well_headers(panel), storage.table_path(spark, source_dir, "well_headers"))
+    folder = storage.table_path(spark, source_dir, "merged")
+    return storage.write_table(reports.merge_headers(panel, headers), tables.table_file(folder, "well_months"))
+
+
+def production_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly production of the basin and its parts; repeats and restatements count once."""
+    raw = tables.read_panel_raw(spark, source_dir)
+    panel = cleaning.latest_reports(raw.withColumns({c: nan_to_null(c) for c in PANEL_DOUBLE_COLUMNS}))
+    return reports.production_report(cleaning.clean_panel(storage.reliable_checkpoint(panel)))
+
+
 def clean_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pipeline's cleaned panel, written as a table, with the rows removed at each rule.
 
@@ -87,6 +107,31 @@ def well_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.well_features(_clean(spark, source_dir))
 
 
+def apply_monthly_delivery(
+    spark: SparkSession, source_dir: str, cutoff: str = "2020-01-01 00:00:00+00:00"
+) -> DataFrame:
+    """Take in the rows reported from ``cutoff`` on; return the wells whose features differ from before.
+
+    The features of the panel so far are stored as table ``delivered_features``, then
+    replaced by those of the whole panel.  Only wells of the delivery are worked out
+    again, unless it changes how negative volumes are treated everywhere.
+    """
+    panel = tables.read_panel(spark, source_dir)
+    so_far = F.coalesce(F.col("reported_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    path = storage.table_path(spark, source_dir, "delivered_features")
+    old_rule, rule = (cleaning.negative_rule_for(cleaning.type_rule(rows)) for rows in (panel.where(so_far), panel))
+    stored = storage.write_table(features.well_features(cleaning.clean_panel(panel.where(so_far), old_rule)), path)
+    before = storage.reliable_checkpoint(stored)  # the table is about to be replaced
+    if rule == old_rule:
+        delivered = panel.where(~so_far).select("well_id").distinct()
+        rows = panel.join(delivered, "well_id", "left_semi").select(*panel.columns)
+        after = before.join(delivered, "well_id", "left_anti").select(*before.columns).unionByName(
+            features.well_features(cleaning.clean_panel(rows, rule)))
+    else:
+        after = features.well_features(cleaning.clean_panel(panel, rule))
+    return features.feature_changes(before, storage.write_table(after, path))
+
+
 def first_year_cohort_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wells with a complete first year by the exploration's rules, written as a table."""
     cohort = features.first_year_cohort(tables.read_panel(spark, source_dir))
