@@ -36,6 +36,19 @@ def test_no_allowed_curve_is_closer():
     assert (rmse[:10] < 0.01).all()
 
 
+def test_a_search_ends_when_its_curve_is_found(monkeypatch):
+    t, drawn, shape = np.arange(60.0), [], decline.shape
+    mean = np.array([5000 * shape(t, np.array(di), np.array(0.9)) for di in np.linspace(0.02, 0.4, 50)])
+
+    def counted(t, di, b):
+        drawn.append(di.size)
+        return shape(t, di, b)
+
+    monkeypatch.setattr(decline, "shape", counted)
+    decline.fit(t, np.ones_like(mean), mean)
+    assert sum(drawn[1:]) < 30 * 5 * len(mean)  # curves tried for each well from five starts
+
+
 def test_wells_with_repeats_gaps_and_too_few_months(spark):
     def oil(m):
         return 5000 / (1 + 0.9 * 0.08 * (m - 1)) ** (1 / 0.9)
