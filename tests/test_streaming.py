@@ -39,6 +39,14 @@ def feed(sf001, scratch):
     return root
 
 
+def test_stream_clean_panel_holds_no_batch_in_memory(spark, feed, scratch, monkeypatch):
+    def persist(*_):
+        raise AssertionError("a batch may be the whole panel")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    assert panel_streams.stream_clean_panel(spark, feed, output_dir=os.path.join(scratch, "stream-unheld")).count()
+
+
 def test_stream_clean_panel_equals_batch_and_resumes(spark, feed, scratch):
     out = os.path.join(scratch, "stream-clean")
     streamed = panel_streams.stream_clean_panel(spark, feed, max_files=1, output_dir=out)

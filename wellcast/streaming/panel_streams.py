@@ -93,14 +93,12 @@ def stream_clean_panel(
     typed = cleaning.type_rule(feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         staged = batch.where(cleaning.days_rule() & cleaning.month_rule()).select(*PANEL_COLUMNS)
         staged.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
         patterns = batch.groupBy(*[_state(c).alias(f"s_{c}") for c in VOLUME_COLUMNS]).agg(
             F.count(F.lit(1)).alias("n")
         )
         patterns.write.mode("overwrite").parquet(f"{patterns_dir}/batch={batch_id}")
-        batch.unpersist()
 
     _run(typed.writeStream.foreachBatch(write), f"{root}/_checkpoint", trigger)
     return current_clean_panel(spark, root)
