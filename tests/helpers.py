@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from wellcast.schema import PANEL_COLUMNS, PANEL_SCHEMA
 
@@ -38,6 +39,12 @@ def row(**kw):
     return tuple(r[c] for c in PANEL_COLUMNS)
 
 
+def exchanges(df):
+    """How each exchange of the plan deals out its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange (hashpartitioning\(.*?\))", re.sub(r"#\d+L?", "", plan))
+
+
 def panel(spark, rows):
     return spark.createDataFrame(rows, PANEL_SCHEMA)
 

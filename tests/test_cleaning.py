@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.helpers import panel, row, well_months
+from tests.helpers import exchanges, panel, row, well_months
 from wellcast.operators import cleaning
 
 
@@ -96,3 +96,9 @@ def test_value_counts_options(spark):
     assert with_null == [(None, 3), ("A", 2), ("b", 1)]
     top1 = profiling.value_counts(p, "reservoir", 1).collect()
     assert [(r["value"], r["n"]) for r in top1] == [("A", 2)]
+
+
+def test_reports_are_compared_next_to_their_well_and_year(spark):
+    """Rows dealt out by all their columns lie between strangers, which pack badly."""
+    dealt = exchanges(cleaning.latest_reports(panel(spark, [row()])))
+    assert [d.split(", ")[:2] for d in dealt] == [["hashpartitioning(well_id", "_year"]]
