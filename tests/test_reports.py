@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tests.helpers import panel, row
+from tests.helpers import exchanges, panel, row
 from wellcast import storage
 from wellcast.operators import features, reports
 from wellcast.plans import panel_jobs
@@ -30,6 +30,13 @@ def test_report_counts_wells_and_finds_the_year_before(spark):
     assert (unknown.gas, unknown.oil_share, unknown.oil_year_ago) == (0.0, None, None)
 
 
+def test_report_moves_no_row_once_for_each_level(spark, monkeypatch):
+    monkeypatch.setattr(reports, "ROWS_PER_PARTITION", 1, raising=False)
+    dealt = exchanges(reports.production_report(panel(spark, [row()])))
+    assert any("well_id" in d for d in dealt)
+    assert not any("well_id" in d and "level" in d for d in dealt)
+
+
 @pytest.mark.parametrize("negative", [False, True])
 def test_a_delivery_updates_the_wells_it_touches(spark, scratch, negative):
     """A negative volume in the delivery changes the rule for all wells."""

@@ -13,6 +13,7 @@ HEADER_COLUMNS = ["reservoir", "landing_zone", "county", *COMPLETION_COLUMNS]
 SHORT_WELL_ID = r"^[0-9]{2}-[0-9]{3}-[0-9]{5}\z"
 #: Oil that is not allocated to wells is reported under this number.
 POOL_ID = "96-000-00000-00-00"
+ROWS_PER_PARTITION = 100_000
 
 
 def production_report(rows: DataFrame) -> DataFrame:
@@ -20,13 +21,16 @@ def production_report(rows: DataFrame) -> DataFrame:
 
     ``oil_share`` is the part of the basin's oil of that month, ``oil_year_ago`` the oil
     of the same name twelve months before.  Rows are summed for each well and month
-    first, so that the four levels repeat sums and not reports.
+    first, so that the four levels repeat sums and not reports.  All rows of a well and
+    month are in one partition, where the wells of every level are told apart.
     """
     names = {"county": norm("county"), "reservoir": norm("reservoir"), "operator": company_name("operator")}
     month = F.trunc("production_date", "MM").alias("month")
     sums = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in REPORTED_VOLUMES]
-    wells = rows.where(F.col("production_date").isNotNull()).groupBy(
-        month, "well_id", *[F.coalesce(c, F.lit(UNKNOWN)).alias(level) for level, c in names.items()]).agg(*sums)
+    placed = rows.where(F.col("production_date").isNotNull()).select(
+        month, "well_id", *[F.coalesce(c, F.lit(UNKNOWN)).alias(level) for level, c in names.items()], *REPORTED_VOLUMES,
+    ).repartition(1 + rows.count() // ROWS_PER_PARTITION, "month", "well_id")
+    wells = placed.groupBy("month", "well_id", *names).agg(*sums)
     levels = F.array(F.struct(F.lit("basin").alias("level"), F.lit("ALL").alias("name")), *[
         F.struct(F.lit(level).alias("level"), F.col(level).alias("name")) for level in names])
     totals = wells.select("month", "well_id", *REPORTED_VOLUMES, F.inline(levels)).groupBy("month", "level", "name").agg(
