@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import exchanges, panel, row
 from wellcast import storage
@@ -99,3 +100,21 @@ def test_short_numbers_rejoin_their_well_and_gaps_are_filled(spark):
         ("11-222-33333 ", 1.0, "", 7300.0, 7.1e4, 0.01)])
     again = reports.merge_headers(after, reports.well_headers(after))
     assert sorted(map(str, again.collect())) == sorted(map(str, after.collect()))
+
+
+def test_rows_of_the_pool_are_spread_over_tasks(spark):
+    rows = [row(well_id=reports.POOL_ID, oil=float(i), county=None) for i in range(80)] + [row(county=None), row(county="ELM")]
+    before = panel(spark, rows)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    was = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merged = reports.merge_headers(before, reports.well_headers(before))
+        got = merged.select("well_id", "county", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in was.items():
+            spark.conf.set(k, v)
+    pool = [r for r in got if r.well_id == reports.POOL_ID]
+    assert len(pool) == 80 and all(r.county is None for r in pool) and len({r.task for r in pool}) > 4
+    assert [r.county for r in got if r.well_id == "W1"] == ["ELM", "ELM"]

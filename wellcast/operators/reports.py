@@ -60,9 +60,15 @@ def well_headers(panel: DataFrame) -> DataFrame:
 
 
 def merge_headers(panel: DataFrame, headers: DataFrame) -> DataFrame:
-    """The panel with gaps filled from the wells' headers, and oil per perforated foot where it follows."""
+    """The panel with gaps filled from the wells' headers, and oil per perforated foot where it follows.
+
+    The pool, which may hold a large part of all rows, has no header.  Its rows get join keys
+    of their own that match no well, so that they do not all meet in one task.
+    """
     known = headers.select(F.col("well_id").alias("_well"), *[F.col(c).alias(f"_{c}") for c in HEADER_COLUMNS])
-    merged = panel.join(known, F.col("well_id") == F.col("_well"), "left").withColumns(
+    apart = F.concat(F.lit(f"{POOL_ID} "), F.xxhash64(*panel.columns).cast("string"))
+    key = F.when(F.col("well_id") == POOL_ID, apart).otherwise(F.col("well_id"))
+    merged = panel.join(known, key == F.col("_well"), "left").withColumns(
         {c: F.coalesce(c, f"_{c}") for c in HEADER_COLUMNS})
     per_foot = F.when(F.col("_well").isNotNull() & (F.col("perf_interval") > 0), F.col("oil") / F.col("perf_interval"))
     return merged.withColumn("oil_per_perf_ft", F.coalesce("oil_per_perf_ft", per_foot)).select(*panel.columns)
